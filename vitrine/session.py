@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="vitrine-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
+
+
+def ship_code_with_udfs() -> None:
+    """Pickle this package's functions by value, so executors need not install it."""
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
