@@ -68,15 +68,7 @@ def filter_api_captures(spark: SparkSession, tables_dir: str,
 
 
 def _element_urls(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Small per-element facts, replays removed after the projection (no bodies shuffled)."""
-    caps = _captures(spark, tables_dir).where(E.is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
-    calls = E.with_page_keys(caps.select("capture_id", "run_id", "captured_at", "request_url", "body"))
-    elems = calls.select(
-        "capture_id", "run_id", "captured_at", "category_id", "start",
-        F.posexplode(E.product_array(V.parse_json(F.col("body")), p)).alias("pos", "item"),
-    ).where(V.is_object(F.col("item")))
-    facts = E.element_facts(elems, p).drop("item")
-    return facts.dropDuplicates(["capture_id", "pos"])
+    return E.element_url_facts(_captures(spark, tables_dir), p)
 
 
 def dedup_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -250,3 +250,25 @@ def join_product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.join(idx, ["run_id", "url"], "inner").select(
         "run_id", F.col("page_id").alias("listing_page_id"), "pos", "url", "product_page_id"
     )
+
+
+def _path_of(url):
+    return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
+
+
+def html_capture_ingest_frame(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Distinct pages with ``reason``: failed, empty or blocked (first that applies), NULL when clean.
+
+    A bot check is a redirect to another path or a page naming a challenge.
+    """
+    pages = captures.dropDuplicates(["page_id"])
+    low = F.lower(F.col("html"))
+    blocked = _path_of(F.col("final_url")) != _path_of(F.col("url"))
+    for w in profile.ingest_block_words:
+        blocked = blocked | low.contains(w)
+    reason = (
+        F.when((F.col("status") != 200) | F.col("final_url").isNull(), F.lit("failed"))
+        .when(F.coalesce(F.col("html"), F.lit("")).rlike(r"^(?U)\s*$"), F.lit("empty"))
+        .when(blocked, F.lit("blocked"))
+    )
+    return pages.withColumn("reason", reason)

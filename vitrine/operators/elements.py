@@ -131,3 +131,20 @@ def normalize_products(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
     valid = prepared.where(A.is_valid(view, p))
     stages = A.price_compat_stages(view, p, "_price") if p.compat else A.price_stages(view, p, "_price")
     return apply_stages(valid, stages).select(*keep, *normalized_columns(view, p))
+
+
+def element_url_facts(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Small per-element facts (no JSON), replays removed after the projection.
+
+    Columns: capture_id, run_id, captured_at, category_id, start, pos,
+    title_string, path, product_url, valid. Dropping replays here moves only
+    these few columns through the shuffle instead of whole response bodies.
+    """
+    calls = captures.where(is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
+    calls = with_page_keys(calls.select("capture_id", "run_id", "captured_at", "request_url", "body"))
+    elems = calls.select(
+        "capture_id", "run_id", "captured_at", "category_id", "start",
+        F.posexplode(product_array(V.parse_json(F.col("body")), p)).alias("pos", "item"),
+    ).where(V.is_object(F.col("item")))
+    facts = element_facts(elems, p).drop("item")
+    return facts.dropDuplicates(["capture_id", "pos"])

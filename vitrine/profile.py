@@ -114,6 +114,14 @@ class SiteProfile:
         "captcha", "verify you are human", "robot", "blocked", "access denied",
     )
     next_page_label: str = "Next page"
+    # Fixed query parameters the capture tool sends with every catalog call, in order.
+    api_params: tuple[tuple[str, str], ...] = (
+        ("catalogId", "10001"), ("storeId", "20002"), ("langId", "-1"), ("brand", "acme"),
+        ("store", "acme-eu"), ("currency", "EUR"), ("country", "NO"), ("urlRoot", "/shop/eu"),
+        ("storePreview", "false"), ("aemContentAuthoring", "0"), ("operationName", "CATALOG_LISTING_QUERY"),
+    )
+    # Identifier of the stored catalog query (persisted-query hash).
+    persisted_query_hash: str = "00000000000000000000000000000000000000000000000000000000c0ffee42"
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
