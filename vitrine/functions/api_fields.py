@@ -34,6 +34,20 @@ def prepare(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE, item: str = "
     return view.prepare(elements, item), view
 
 
+def apply_rules(elements: DataFrame, build, p: SiteProfile = DEFAULT_PROFILE, item: str = "item") -> DataFrame:
+    """Apply ``build(view) -> (stages, columns)`` preparing only the JSON paths it reads.
+
+    ``stages`` is a list of projections (see ``apply_stages``); ``columns`` the
+    final Columns, selected after the element's own columns.
+    """
+    from vitrine.functions.variant import apply_stages
+
+    view = product_view(p)
+    stages, columns = build(view)
+    prepared = apply_stages(view.prepare(elements, item, only_used=True), stages)
+    return prepared.select(*elements.columns, *columns)
+
+
 def _first_truthy(values: list[JsonValue]) -> JsonValue:
     """The first truthy value, as a JsonValue (value, type name, truthiness)."""
     return JsonValue(

@@ -205,21 +205,25 @@ class JsonView:
 
     def __init__(self, paths: Iterable[tuple]):
         self.paths = tuple(dict.fromkeys(tuple(p) for p in paths))
+        self.used: set[tuple] = set()
 
-    def prepare(self, df, item: str = "item"):
+    def prepare(self, df, item: str = "item", only_used: bool = False):
+        """Add the path columns; with ``only_used``, just those rules have asked for."""
+        paths = [p for p in self.paths if p in self.used] if only_used else list(self.paths)
         src = F.col(item)
         with_values = df.select(
-            "*", *[F.try_variant_get(src, json_path_of(p), "variant").alias(column_name_of(p)) for p in self.paths]
+            "*", *[F.try_variant_get(src, json_path_of(p), "variant").alias(column_name_of(p)) for p in paths]
         )
         with_kinds = with_values.select(
-            "*", *[F.schema_of_variant(F.col(column_name_of(p))).alias(column_name_of(p) + "__k") for p in self.paths]
+            "*", *[F.schema_of_variant(F.col(column_name_of(p))).alias(column_name_of(p) + "__k") for p in paths]
         )
+        self.prepared = tuple(paths)
         return with_kinds.select(
-            "*", *[self._raw(p).truthy_expr().alias(column_name_of(p) + "__t") for p in self.paths]
+            "*", *[self._raw(p).truthy_expr().alias(column_name_of(p) + "__t") for p in paths]
         )
 
     def drop(self, df):
-        names = [column_name_of(p) for p in self.paths]
+        names = [column_name_of(p) for p in getattr(self, "prepared", self.paths)]
         return df.drop(*names, *[n + "__k" for n in names], *[n + "__t" for n in names])
 
     @staticmethod
@@ -230,7 +234,8 @@ class JsonView:
     def get(self, *keys) -> JsonValue:
         name = column_name_of(tuple(keys))
         if tuple(keys) not in self.paths:
-            raise KeyError(f"path {keys} was not prepared")
+            raise KeyError(f"path {keys} is not part of this view")
+        self.used.add(tuple(keys))
         return JsonValue(F.col(name), F.col(name + "__k"), F.col(name + "__t"))
 
 

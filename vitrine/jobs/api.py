@@ -117,11 +117,12 @@ def profile_payloads(spark: SparkSession, tables_dir: str,
 def _field_rows(spark: SparkSession, tables_dir: str, rule, p: SiteProfile = DEFAULT_PROFILE,
                 stages=None) -> DataFrame:
     """Apply ``rule(view)`` (a dict name → Column) to every product object."""
-    prepared, view = A.prepare(_elements(spark, tables_dir, p), p)
-    if stages is not None:
-        prepared = apply_stages(prepared, stages(view))
-    cols = [c.alias(name) for name, c in rule(view).items()]
-    return prepared.select("capture_id", F.col("pos").cast("int").alias("pos"), *cols)
+    def build(view):
+        staged = stages(view) if stages is not None else []
+        return staged, [c.alias(name) for name, c in rule(view).items()]
+
+    rows = A.apply_rules(_elements(spark, tables_dir, p).select("capture_id", "pos", "item"), build, p)
+    return rows.select("capture_id", F.col("pos").cast("int").alias("pos"), *[n for n in rows.columns if n not in ("capture_id", "pos", "item")])
 
 
 def absolute_product_url(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,10 +171,9 @@ def api_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_gender_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original client wrote MAN for every valid product."""
-    prepared, view = A.prepare(_elements(spark, tables_dir))
-    return prepared.where(A.is_valid(view)).select(
-        "capture_id", F.col("pos").cast("int").alias("pos"), F.lit("MAN").alias("gender")
-    )
+    rows = A.apply_rules(_elements(spark, tables_dir).select("capture_id", "pos", "item"),
+                         lambda v: ([], [A.is_valid(v).alias("_valid")]))
+    return rows.where("_valid").select("capture_id", F.col("pos").cast("int").alias("pos"), F.lit("MAN").alias("gender"))
 
 
 def api_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +214,25 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page number, valid rows per page and running total per run and category."""
     kept = _cutoff(spark, tables_dir, DEFAULT_PROFILE, "n_all")
     return P.running_totals(kept, "n_valid")
+
+
+def deduplicated_catalog(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The deduplicated catalog of every run with prices: the first record per product URL
+    in crawl order, from all successful catalog calls."""
+    elems = E.catalog_elements(_captures(spark, tables_dir), profile)
+    recs = E.normalize_products(elems, profile, keep=("run_id", "captured_at", "capture_id", "pos"))
+    with_url = recs.where(F.col("product_url") != "")
+    first = with_url.groupBy("run_id", "product_url").agg(
+        F.min_by(F.struct("id", "title", "price", "currency", "category"),
+                 F.struct("captured_at", "capture_id", "pos")).alias("r")
+    )
+    return first.select("run_id", "r.id", "r.title", "product_url", "r.price", "r.currency", "r.category")
+
+
+# DuckDB SQL that states the same result over the raw table, for tests.
+FILTER_API_CAPTURES_SQL = """
+SELECT DISTINCT capture_id, run_id, status, CASE WHEN status = 200 THEN body END AS body
+FROM api_captures
+WHERE contains(request_url, '/api/storefront/catalog')
+  AND (status <> 200 OR (body IS NOT NULL AND json_valid(body)))
+"""

@@ -93,3 +93,40 @@ def discover_subcategories(spark: SparkSession, tables_dir: str, profile: SitePr
     name = F.coalesce(F.nullif(F.col("text"), F.lit("")), PL.last_segment(F.col("href")))
     cid = F.coalesce(F.nullif(F.col("category_id"), F.lit("")), F.nullif(F.col("resolved"), F.lit("")), F.lit(""))
     return resolved.select("page_id", "href", F.col("link").alias("url"), cid.alias("category_id"), name.alias("name"), "selector")
+
+
+# DuckDB SQL that states the same results over the raw tables, for tests.
+_CATEGORY_ID_OF = (
+    "list_filter(list_transform(list_filter(string_split(regexp_extract({u}, '^[^?#]*\\?([^#]*)', 1), '&'), "
+    "lambda p: starts_with(p, 'categoryId=')), lambda p: url_decode(substr(p, 12))), lambda v: trim(v) <> '')[1]"
+)
+
+CATEGORY_ID_FROM_URL_SQL = f"""
+SELECT seed_url, subcat_pos, url, {_CATEGORY_ID_OF.format(u='url')} AS category_id_from_url
+FROM category_nav
+"""
+
+RESOLVE_SEEDS_SQL = f"""
+WITH s AS (SELECT seed_pos, seed_url, {_CATEGORY_ID_OF.format(u='seed_url')} AS cid FROM seed_urls),
+     nav AS (SELECT DISTINCT seed_url, subcat_pos, url, category_id FROM category_nav)
+SELECT seed_pos, CAST(NULL AS INTEGER) AS subcat_pos, cid AS category_id, seed_url AS url FROM s WHERE cid IS NOT NULL
+UNION ALL
+SELECT s.seed_pos, n.subcat_pos, n.category_id, n.url FROM s JOIN nav n ON n.seed_url = s.seed_url WHERE s.cid IS NULL
+"""
+
+PLAN_LISTING_REQUESTS_SQL = f"""
+WITH n AS (SELECT DISTINCT seed_url, subcat_pos, url, category_id FROM category_nav),
+     o AS (SELECT unnest(range(0, 991, 90)) AS start)
+SELECT seed_url, subcat_pos, CAST(o.start AS INTEGER) AS start,
+       regexp_extract(url, '^([^?#]*)', 1) || '?categoryId=' || coalesce({_CATEGORY_ID_OF.format(u='url')}, category_id)
+       || '&filtered=true&rows=90&start=' || CAST(o.start AS VARCHAR) AS listing_url
+FROM n, o
+"""
+
+RESOLVE_CATEGORY_IDS_SQL = f"""
+WITH m AS (SELECT slug, min(nullif(category_id, '')) AS slug_id FROM category_slugs GROUP BY slug)
+SELECT n.seed_url, n.subcat_pos, n.url,
+       coalesce({_CATEGORY_ID_OF.format(u='n.url')}, CASE WHEN contains(n.url, '/mens-') THEN m.slug_id END, '') AS resolved
+FROM category_nav n
+LEFT JOIN m ON m.slug = regexp_extract(regexp_extract(n.url, '^([^?#]*)', 1), '([^/]*)$', 1)
+"""

@@ -151,3 +151,37 @@ def html_capture_ingest(spark: SparkSession, tables_dir: str, profile: SiteProfi
     flagged.where(F.col("reason").isNotNull()).write.partitionBy("run_id").parquet(out + "/quarantine")
     clean = flagged.where(F.col("reason").isNull()).select("page_id", "run_id", "captured_at", "url", "page_kind", "html")
     return write_table(clean, out + "/clean", partition_by=("run_id",))
+
+
+def _nonempty_array_sql(path: str) -> str:
+    return (f"coalesce(json_type(body, '{path}') = 'ARRAY' AND json_array_length(body, '{path}') > 0, false)")
+
+
+# DuckDB SQL that states the same result over the raw tables, for tests.
+CRAWL_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT capture_id, run_id, captured_at, request_url, status, transport, body FROM api_captures),
+f AS (
+  SELECT d.*, starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?') AS cat,
+         status = 200 AND (body IS NULL OR NOT coalesce(json_valid(body), false)) AS bad_json,
+         status = 200 AND body IS NOT NULL AND coalesce(json_valid(body), false) AND NOT (
+           {_nonempty_array_sql('$.data.category.products')} OR {_nonempty_array_sql('$.data.category.productList')}
+           OR {_nonempty_array_sql('$.data.category.items')} OR {_nonempty_array_sql('$.data.products')}) AS empty
+  FROM d),
+r AS (SELECT run_id, count(*) AS n_rows FROM api_captures GROUP BY run_id),
+a AS (
+  SELECT f.run_id, count(*) AS n,
+         count(*) FILTER (WHERE NOT cat) AS other_endpoint,
+         count(*) FILTER (WHERE cat AND status = 403) AS blocked,
+         count(*) FILTER (WHERE cat AND status <> 200 AND status <> 403) AS failed,
+         count(*) FILTER (WHERE cat AND transport = 'http') AS fallback,
+         count(*) FILTER (WHERE cat AND bad_json) AS bad_json,
+         count(*) FILTER (WHERE cat AND empty) AS empty,
+         count(*) FILTER (WHERE cat AND c.finished_at IS NOT NULL AND f.captured_at > c.finished_at) AS late
+  FROM f JOIN crawl_runs c ON c.run_id = f.run_id GROUP BY f.run_id)
+SELECT c.run_id, coalesce(r.n_rows, 0) AS rows, coalesce(r.n_rows, 0) - coalesce(a.n, 0) AS replays,
+       coalesce(a.other_endpoint, 0) AS other_endpoint, coalesce(a.blocked, 0) AS blocked,
+       coalesce(a.failed, 0) AS failed, coalesce(a.fallback, 0) AS fallback, coalesce(a.bad_json, 0) AS bad_json,
+       coalesce(a.empty, 0) AS empty, coalesce(a.late, 0) AS late, c.finished_at IS NULL AS unfinished
+FROM crawl_runs c LEFT JOIN r ON r.run_id = c.run_id LEFT JOIN a ON a.run_id = c.run_id
+WHERE c.mode = 'api'
+"""

@@ -114,3 +114,40 @@ def embed_images(spark: SparkSession, tables_dir: str, encoder_factory=None, dec
     return store.select("source", "product_url", "image_url").join(fitted, "image_url", "left").select(
         "source", "product_url", "image_url", "resolved_url", "embedding"
     )
+
+
+# DuckDB SQL that states the same results over the raw tables, for tests.
+SCAN_PRODUCTS_SQL = """
+SELECT id, source, product_url, title, price FROM product_store WHERE source = 'scraper'
+"""
+
+EMBEDDING_TEXT_SQL = """
+SELECT source, product_url, CASE WHEN length(trim(t)) >= 10 THEN t END AS text
+FROM (
+  SELECT DISTINCT source, product_url, concat_ws('. ',
+    CASE WHEN title <> '' THEN 'Title: ' || title END,
+    CASE WHEN description <> '' THEN 'Description: ' || description END,
+    CASE WHEN category <> '' THEN 'Category: ' || category END,
+    CASE WHEN gender <> '' THEN 'Gender: ' || gender END,
+    CASE WHEN brand <> '' THEN 'Brand: ' || brand END) AS t
+  FROM product_store)
+"""
+
+FIT_DIMENSION_SQL = """
+SELECT id, computed_at,
+       CASE WHEN embedding IS NOT NULL THEN
+         list_concat(embedding, list_transform(range(768), lambda i: CAST(0 AS FLOAT)))[1:768] END AS embedding
+FROM embedding_updates
+"""
+
+UPDATE_EMBEDDINGS_SQL = """
+WITH u AS (
+  SELECT id, embedding FROM (
+    SELECT id, embedding,
+           row_number() OVER (PARTITION BY id ORDER BY computed_at DESC, embedding DESC NULLS LAST) AS rn
+    FROM embedding_updates) WHERE rn = 1)
+SELECT DISTINCT p.source, p.product_url, p.id,
+       CASE WHEN u.id IS NOT NULL THEN u.embedding ELSE p.embedding END AS embedding,
+       u.id IS NOT NULL AS matched
+FROM product_store p LEFT JOIN u ON u.id = p.id
+"""

@@ -86,17 +86,17 @@ def has_title_or_url(x: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
     return out
 
 
-def element_facts(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE, keep_view: bool = False) -> DataFrame:
+def element_facts(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add title_string, path, product_url and valid to each element."""
-    prepared, view = A.prepare(elements, p)
-    out = prepared.select(
-        "*",
-        A.title_string(view, p).alias("title_string"),
-        A.url_path(view, p).alias("path"),
-        A.product_url(view, p).alias("product_url"),
-        A.is_valid(view, p).alias("valid"),
-    )
-    return out if keep_view else view.drop(out)
+    def build(view):
+        return [], [
+            A.title_string(view, p).alias("title_string"),
+            A.url_path(view, p).alias("path"),
+            A.product_url(view, p).alias("product_url"),
+            A.is_valid(view, p).alias("valid"),
+        ]
+
+    return A.apply_rules(elements, build, p)
 
 
 def normalized_columns(view, p: SiteProfile = DEFAULT_PROFILE, item: str = "item") -> list[Column]:
