@@ -196,11 +196,41 @@ def column_name_of(keys: tuple) -> str:
     return "_j_" + "_".join(str(k) for k in keys)
 
 
+def sql_path_of(keys: tuple) -> str:
+    """('images', 0, 'url') → '$.images[0].url' (keys are plain identifiers)."""
+    parts = []
+    for k in keys:
+        if isinstance(k, int):
+            parts.append(f"[{k}]")
+        elif k.replace("_", "").isalnum():
+            parts.append(f".{k}")
+        else:
+            raise ValueError(f"JSON key {k!r} is not a plain identifier")
+    return "$" + "".join(parts)
+
+
+def truthy_sql(v: str, k: str) -> str:
+    """SQL of JsonValue.truthy_expr over the columns named ``v`` (VARIANT) and ``k`` (its type)."""
+    v, k = f"`{v}`", f"`{k}`"
+    return (
+        f"CASE WHEN {v} IS NULL OR {k} IS NULL OR {k} = 'VOID' THEN false "
+        f"WHEN {k} = 'BOOLEAN' THEN coalesce(try_variant_get({v}, '$', 'boolean'), false) "
+        f"WHEN {k} RLIKE '{_NUMBER_TYPES}' THEN coalesce(try_variant_get({v}, '$', 'double') != 0, false) "
+        f"WHEN {k} = 'STRING' THEN length(try_variant_get({v}, '$', 'string')) > 0 "
+        f"WHEN startswith({k}, 'ARRAY') THEN {k} != 'ARRAY<>' "
+        f"AND size(try_variant_get({v}, '$', 'array<variant>')) > 0 "
+        f"WHEN startswith({k}, 'OBJECT') THEN {k} != 'OBJECT<>' "
+        "ELSE true END"
+    )
+
+
 class JsonView:
     """Named JSON paths of one VARIANT column, materialized as columns.
 
-    ``prepare`` adds, for every path, the value and its type name in two
-    projections; ``get`` returns the JsonValue of a path for use in rules.
+    ``prepare`` adds, for every path, the value, its type name and its
+    truthiness in three projections; ``get`` returns the JsonValue of a path
+    for use in rules. The projections are written as SQL text, so building
+    them costs one call into the JVM per projection.
     """
 
     def __init__(self, paths: Iterable[tuple]):
@@ -210,27 +240,20 @@ class JsonView:
     def prepare(self, df, item: str = "item", only_used: bool = False):
         """Add the path columns; with ``only_used``, just those rules have asked for."""
         paths = [p for p in self.paths if p in self.used] if only_used else list(self.paths)
-        src = F.col(item)
-        with_values = df.select(
-            "*", *[F.try_variant_get(src, json_path_of(p), "variant").alias(column_name_of(p)) for p in paths]
-        )
-        with_kinds = with_values.select(
-            "*", *[F.schema_of_variant(F.col(column_name_of(p))).alias(column_name_of(p) + "__k") for p in paths]
-        )
         self.prepared = tuple(paths)
-        return with_kinds.select(
-            "*", *[self._raw(p).truthy_expr().alias(column_name_of(p) + "__t") for p in paths]
+        if not paths:
+            return df
+        names = [column_name_of(p) for p in paths]
+        with_values = df.selectExpr(
+            "*", *[f"try_variant_get(`{item}`, '{sql_path_of(p)}', 'variant') AS `{n}`" for p, n in zip(paths, names)]
         )
+        with_kinds = with_values.selectExpr("*", *[f"schema_of_variant(`{n}`) AS `{n}__k`" for n in names])
+        return with_kinds.selectExpr("*", *[f"{truthy_sql(n, n + '__k')} AS `{n}__t`" for n in names])
 
     def drop(self, df):
         names = [column_name_of(p) for p in getattr(self, "prepared", self.paths)]
         return df.drop(*names, *[n + "__k" for n in names], *[n + "__t" for n in names])
 
-    @staticmethod
-    def _raw(keys: tuple) -> JsonValue:
-        name = column_name_of(tuple(keys))
-        return JsonValue(F.col(name), F.col(name + "__k"))
-
     def get(self, *keys) -> JsonValue:
         name = column_name_of(tuple(keys))
         if tuple(keys) not in self.paths:

@@ -218,8 +218,14 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_catalog(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The deduplicated catalog of every run with prices: the first record per product URL
-    in crawl order, from all successful catalog calls."""
-    elems = E.catalog_elements(_captures(spark, tables_dir), profile)
+    in crawl order, from all successful catalog calls.
+
+    Replayed calls need no shuffle of their own: a replay repeats capture_id,
+    captured_at and pos, so the first-per-URL pick lands on the same record
+    either way. Elements are normalized where they are read, and the partial
+    aggregation keeps one record per URL per task before the only shuffle.
+    """
+    elems = E.catalog_elements(_captures(spark, tables_dir), profile, drop_replays=False)
     recs = E.normalize_products(elems, profile, keep=("run_id", "captured_at", "capture_id", "pos"))
     with_url = recs.where(F.col("product_url") != "")
     first = with_url.groupBy("run_id", "product_url").agg(

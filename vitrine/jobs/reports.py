@@ -154,19 +154,20 @@ def html_capture_ingest(spark: SparkSession, tables_dir: str, profile: SiteProfi
 
 
 def _nonempty_array_sql(path: str) -> str:
-    return (f"coalesce(json_type(body, '{path}') = 'ARRAY' AND json_array_length(body, '{path}') > 0, false)")
+    return (f"coalesce(json_type(jbody, '{path}') = 'ARRAY' AND json_array_length(jbody, '{path}') > 0, false)")
 
 
 # DuckDB SQL that states the same result over the raw tables, for tests.
 CRAWL_QUALITY_REPORT_SQL = f"""
 WITH d AS (SELECT DISTINCT capture_id, run_id, captured_at, request_url, status, transport, body FROM api_captures),
+j AS (SELECT d.*, CASE WHEN coalesce(json_valid(body), false) THEN body ELSE 'null' END AS jbody FROM d),
 f AS (
-  SELECT d.*, starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?') AS cat,
+  SELECT j.*, starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?') AS cat,
          status = 200 AND (body IS NULL OR NOT coalesce(json_valid(body), false)) AS bad_json,
          status = 200 AND body IS NOT NULL AND coalesce(json_valid(body), false) AND NOT (
            {_nonempty_array_sql('$.data.category.products')} OR {_nonempty_array_sql('$.data.category.productList')}
            OR {_nonempty_array_sql('$.data.category.items')} OR {_nonempty_array_sql('$.data.products')}) AS empty
-  FROM d),
+  FROM j),
 r AS (SELECT run_id, count(*) AS n_rows FROM api_captures GROUP BY run_id),
 a AS (
   SELECT f.run_id, count(*) AS n,

@@ -15,6 +15,7 @@ from vitrine.functions import variant as V
 from vitrine.functions.variant import apply_stages
 from vitrine.functions.urls import first_query_value
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
+from vitrine.sources.tables import spread_thin_input
 
 
 def distinct_captures(captures: DataFrame, key: str = "capture_id") -> DataFrame:
@@ -54,16 +55,24 @@ def product_array(doc: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
 
 
 def catalog_elements(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
-                     objects_only: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+                     objects_only: bool = True, keep: tuple[str, ...] = (),
+                     drop_replays: bool = True) -> DataFrame:
     """One row per product element of every distinct, successful catalog call.
 
     Columns: capture_id, run_id, captured_at, category_id, start, pos, item
     (VARIANT), plus ``keep``. ``pos`` is the element's index in its list; with
     ``objects_only`` elements that are not JSON objects are dropped but keep
     their numbering.
+
+    Dropping replays shuffles whole response bodies on ``capture_id``. A caller
+    whose own grouping already collapses identical rows (a first-per-key pick
+    ordered by capture_id and pos) passes ``drop_replays=False`` and saves that
+    shuffle.
     """
-    calls = distinct_captures(captures).where(is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
-    calls = with_page_keys(calls.select("capture_id", "run_id", "captured_at", "request_url", "body", *keep))
+    catalog = captures.where(is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
+    calls = catalog.select("capture_id", "run_id", "captured_at", "request_url", "body", *keep)
+    calls = distinct_captures(calls) if drop_replays else spread_thin_input(calls, "capture_id")
+    calls = with_page_keys(calls)
     docs = with_document(calls.withColumn("status", F.lit(200)))
     exploded = docs.select(
         "capture_id", "run_id", "captured_at", "category_id", "start", *keep,
@@ -99,26 +108,42 @@ def element_facts(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> Data
     return A.apply_rules(elements, build, p)
 
 
-def normalized_columns(view, p: SiteProfile = DEFAULT_PROFILE, item: str = "item") -> list[Column]:
-    """The product record of one prepared element, in the written column order."""
-    url = A.product_url(view, p)
-    name = A.title(view, p)
+def field_stages(view, p: SiteProfile = DEFAULT_PROFILE) -> list[dict]:
+    """The product fields in two projections, each small enough to compile to one method."""
     gender = F.lit("MAN") if p.compat else A.gender(view, p)
-    price = F.col("_price")
     return [
-        A.product_id(A.raw_id(view, p), url, name).alias("id"),
+        {
+            "_url": A.product_url(view, p),
+            "_title": A.title(view, p),
+            "_raw_id": A.raw_id(view, p),
+            "_description": A.description(view, p),
+        },
+        {
+            "_image_url": A.image_url(view, p),
+            "_category": A.category(view),
+            "_gender": gender,
+            "_size": A.sizes(view),
+        },
+    ]
+
+
+def normalized_columns(p: SiteProfile = DEFAULT_PROFILE, item: str = "item") -> list[Column]:
+    """The product record, in the written column order, from the staged fields."""
+    url, name = F.col("_url"), F.col("_title")
+    return [
+        A.product_id(F.col("_raw_id"), url, name).alias("id"),
         F.lit(p.source).alias("source"),
         url.alias("product_url"),
         F.lit(None).cast("string").alias("affiliate_url"),
-        A.image_url(view, p).alias("image_url"),
+        F.col("_image_url").alias("image_url"),
         F.lit(p.brand).alias("brand"),
         name.alias("title"),
-        A.description(view, p).alias("description"),
-        A.category(view).alias("category"),
-        gender.alias("gender"),
-        price.alias("price"),
+        F.col("_description").alias("description"),
+        F.col("_category").alias("category"),
+        F.col("_gender").alias("gender"),
+        F.col("_price").alias("price"),
         F.lit(p.currency).alias("currency"),
-        A.sizes(view).alias("size"),
+        F.col("_size").alias("size"),
         F.lit(p.second_hand).alias("second_hand"),
         F.to_json(F.col(item)).alias("metadata"),
     ]
@@ -129,8 +154,8 @@ def normalize_products(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
     """Valid elements → product records (invalid elements give no row)."""
     prepared, view = A.prepare(elements, p)
     valid = prepared.where(A.is_valid(view, p))
-    stages = A.price_compat_stages(view, p, "_price") if p.compat else A.price_stages(view, p, "_price")
-    return apply_stages(valid, stages).select(*keep, *normalized_columns(view, p))
+    price = A.price_compat_stages(view, p, "_price") if p.compat else A.price_stages(view, p, "_price")
+    return apply_stages(valid, [*field_stages(view, p), *price]).select(*keep, *normalized_columns(p))
 
 
 def element_url_facts(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
