@@ -134,3 +134,36 @@ def test_field_rules_on_odd_values(spark, tables):
     u = {k: r["product_url"] for k, r in _by_pos(api.absolute_product_url(spark, folder)).items()}
     assert u[3] == "https://shop.example.com/shop/eu/p/z?seq=1"
     assert u[2] == "https://shop.example.com/shop/eu/x/mens/p"
+
+
+def _page(n, prefix):
+    return json.dumps({"data": {"category": {"products": [
+        {"title": f"{prefix}{i}", "url": f"/p/{prefix}-{i}"} for i in range(n)]}}})
+
+
+def test_api_page_cutoff(spark, tables):
+    runs = [(1, "api", datetime(2026, 5, 1), datetime(2026, 5, 2), None, [])]
+    rows = [
+        # category 11: full, full, short (kept), then a page the scan never reaches
+        capture(1, _page(90, "a"), start=0), capture(2, _page(90, "b"), start=90),
+        capture(3, _page(40, "c"), start=180), capture(4, _page(90, "d"), start=270),
+        # category 12: offset 0 failed, the scan from 90 on still reads 90
+        capture(5, None, start=0, status=500, category="12"), capture(6, _page(90, "e"), start=90, category="12"),
+        # category 13: a 403 answered by the fallback, then an empty page ends the scan
+        capture(7, _page(90, "f"), start=0, category="13"),
+        capture(8, None, start=90, status=403, category="13", minute=1),
+        capture(9, _page(90, "g"), start=90, category="13", minute=2),
+        capture(10, _page(0, "h"), start=180, category="13"), capture(11, _page(90, "i"), start=270, category="13"),
+        # category 14: offset 90 was never captured, so 180 is not reached
+        capture(12, _page(90, "j"), start=0, category="14"), capture(13, _page(90, "k"), start=180, category="14"),
+        # category 15: a body that is not JSON counts as failed
+        capture(14, "<html>oops</html>", start=0, category="15"),
+    ]
+    folder = tables(api_captures=rows, crawl_runs=runs)
+    kept = sorted((r["category_id"], r["start"], r["capture_id"], r["n"]) for r in api.api_page_cutoff(spark, folder).collect())
+    assert kept == [
+        ("11", 0, 1, 90), ("11", 90, 2, 90), ("11", 180, 3, 40),
+        ("12", 90, 6, 90),
+        ("13", 0, 7, 90), ("13", 90, 9, 90),
+        ("14", 0, 12, 90),
+    ]
