@@ -188,15 +188,19 @@ def html_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_pages(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Listing pages with their link count and next-page signal, one row per page."""
-    pages = PG.listing_keys(_listing(spark, tables_dir, p))
-    links = PG.product_links(pages, p).groupBy("page_id").agg(F.count("*").cast("int").alias("links"))
+    # The text test for the next offset runs on the raw row, before the parse,
+    # so raw HTML never crosses a shuffle.
+    keyed = PG.listing_keys(_captures(spark, tables_dir))
     nxt = F.concat(F.lit("start="), (F.col("start") + p.page_size).cast("string"))
-    html = _captures(spark, tables_dir).select("page_id", "html").dropDuplicates(["page_id"])
-    base = pages.join(links, "page_id", "left").join(html, "page_id", "left")
+    keyed = keyed.withColumn("_next_in_text", F.coalesce(F.col("html").contains(nxt), F.lit(False)))
+    pages = PG.read_pages(keyed, p, ("links",), kind="listing", ok_only=True,
+                          keep=("category_id", "start", "_next_in_text"))
+    links = PG.product_links(pages, p).groupBy("page_id").agg(F.count("*").cast("int").alias("links"))
+    base = pages.join(links, "page_id", "left")
     return base.select(
         "page_id", "run_id", "captured_at", "url", "category_id", "start",
         F.coalesce("links", F.lit(0)).alias("links"),
-        (F.col("f.has_next_control") | F.coalesce(F.col("html").contains(nxt), F.lit(False))).alias("has_next"),
+        (F.col("f.has_next_control") | F.col("_next_in_text")).alias("has_next"),
     )
 
 
@@ -213,7 +217,7 @@ def listing_page_cutoff(spark: SparkSession, tables_dir: str, p: SiteProfile = D
     w = Window.partitionBy("run_id", "category_id").orderBy("start")
     idx = (F.col("start") / p.page_size).cast("int")
     bad = ~((F.col("links") == p.page_size) & F.col("has_next"))
-    scanned = dedup.join(F.broadcast(runs), "run_id", "left").select(
+    scanned = dedup.join(runs, "run_id", "left").select(
         "*",
         (F.row_number().over(w) - 1 == idx).alias("_contiguous"),
         F.coalesce(F.sum(bad.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bad"),

@@ -16,18 +16,20 @@ PAGE_COLUMNS = ("page_id", "run_id", "captured_at", "url", "final_url", "status"
 
 
 def read_pages(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE, groups: tuple[str, ...] = ("links",),
-               kind: str | None = None, ok_only: bool = False) -> DataFrame:
+               kind: str | None = None, ok_only: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each distinct page once; add the feature struct ``f``.
 
     Filters run before the parse so only wanted pages reach Python; replays
     are dropped after it, on the small feature rows rather than on raw HTML.
+    ``keep`` names further columns of ``captures`` to carry along (facts a
+    caller computed from the raw row, so the HTML never needs joining back).
     """
     pages = captures
     if kind is not None:
         pages = pages.where(F.col("page_kind") == kind)
     if ok_only:
         pages = pages.where(F.col("status") == 200)
-    parsed = pages.select(*PAGE_COLUMNS, page_features(F.col("html"), p, groups).alias("f"))
+    parsed = pages.select(*PAGE_COLUMNS, *keep, page_features(F.col("html"), p, groups).alias("f"))
     return parsed.dropDuplicates(["page_id"])
 
 

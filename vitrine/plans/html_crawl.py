@@ -7,11 +7,12 @@ Failed and bot-check pages are quarantined; records are written to a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.jobs import html as HJ
 from vitrine.operators import pages as PG
+from vitrine.operators.ranking import position_in_group
 from vitrine.plans.snapshots import new_output_dir, write_table
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 from vitrine.sources.tables import read_table
@@ -29,11 +30,22 @@ def html_catalog_crawl_job(spark: SparkSession, tables_dir: str, run_id: int | N
     clean.where(F.col("reason").isNotNull()).select("page_id", "run_id", "url", "reason") \
         .write.mode("overwrite").parquet(root + f"/quarantine/run_id={run_id}")
 
-    kept = HJ.listing_page_cutoff(spark, tables_dir, p).where(F.col("run_id") == F.lit(run_id)).select("page_id")
+    # Each step's small result is written and read back: that cuts the lineage
+    # (a lost executor recomputes from these files, not from the raw pages) and
+    # keeps the later joins from re-planning the page parse several times over.
+    kept = write_table(
+        HJ.listing_page_cutoff(spark, tables_dir, p).where(F.col("run_id") == F.lit(run_id)),
+        root + f"/listing_pages/run_id={run_id}",
+    ).select("page_id")
     listing = PG.read_pages(caps.join(kept, "page_id", "left_semi"), p, ("links",), kind="listing", ok_only=True)
     links = PG.product_links(listing, p)
     firsts = links.groupBy("run_id", "url").agg(F.min(F.struct("captured_at", "page_id", "pos")).alias("o"))
-    ranked = firsts.withColumn("ord", (F.row_number().over(Window.partitionBy("run_id").orderBy("o")) - 1).cast("int"))
+    first_seen = write_table(firsts.select("run_id", "url", "o.captured_at", "o.page_id", "o.pos"),
+                             root + f"/first_seen/run_id={run_id}")
+    ranked = write_table(
+        position_in_group(first_seen, "run_id", ["captured_at", "page_id", "pos"]).drop("captured_at", "page_id", "pos"),
+        root + f"/links/run_id={run_id}",
+    )
 
     product_caps = caps.where((F.col("page_kind") == "product") & (F.col("status") == 200))
     index = product_caps.groupBy("run_id", "url").agg(

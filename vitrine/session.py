@@ -29,13 +29,14 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "vitrine",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "6g") -> SparkSession:
     """A session for local runs and tests; clusters bring their own."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in JOB_SETTINGS.items():
