@@ -95,7 +95,7 @@ def profile_payloads(spark: SparkSession, tables_dir: str,
                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Census of response shapes: key sets per level with call and product counts."""
     caps = _captures(spark, tables_dir).where(
-        E.is_catalog_call(F.col("request_url"), profile) & (F.col("status") == 200)
+        E.catalog_call_filter(F.col("request_url"), profile) & (F.col("status") == 200)
     )
     doc = V.parse_json(F.col("body"))
     shaped = caps.select("capture_id", doc.alias("doc")).where(V.is_object(F.col("doc")))

@@ -25,7 +25,7 @@ def _api_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per API run: catalog calls, failed calls, valid products, unique URLs, products without URL."""
-    caps = read_table(spark, tables_dir, "api_captures").where(E.is_catalog_call(F.col("request_url"), profile))
+    caps = read_table(spark, tables_dir, "api_captures").where(E.catalog_call_filter(F.col("request_url"), profile))
     doc = F.when(F.col("status") == 200, V.parse_json(F.col("body")))
     calls = caps.select("capture_id", "run_id", ((F.col("status") != 200) | doc.isNull()).alias("failed")) \
         .dropDuplicates(["capture_id"]) \

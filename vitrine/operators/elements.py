@@ -24,9 +24,15 @@ def distinct_captures(captures: DataFrame, key: str = "capture_id") -> DataFrame
 
 
 def is_catalog_call(request_url: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """True for a catalog call, False otherwise (also for a NULL URL); for use as a value."""
     return F.coalesce(request_url.startswith(p.catalog_prefix), F.lit(False))
 
 
+def catalog_call_filter(request_url: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """The same test for ``where``: a plain prefix match, which the Parquet scan can push down."""
+    return request_url.startswith(p.catalog_prefix)
+
+
 def page_variables(request_url: Column) -> Column:
     """The form-encoded ``variables`` JSON of a catalog call, as VARIANT."""
     return V.parse_json(first_query_value(request_url, "variables"))
@@ -69,7 +75,7 @@ def catalog_elements(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
     ordered by capture_id and pos) passes ``drop_replays=False`` and saves that
     shuffle.
     """
-    catalog = captures.where(is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
+    catalog = captures.where(catalog_call_filter(F.col("request_url"), p) & (F.col("status") == 200))
     calls = catalog.select("capture_id", "run_id", "captured_at", "request_url", "body", *keep)
     calls = distinct_captures(calls) if drop_replays else spread_thin_input(calls, "capture_id")
     calls = with_page_keys(calls)
@@ -165,7 +171,7 @@ def element_url_facts(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE) ->
     title_string, path, product_url, valid. Dropping replays here moves only
     these few columns through the shuffle instead of whole response bodies.
     """
-    calls = captures.where(is_catalog_call(F.col("request_url"), p) & (F.col("status") == 200))
+    calls = captures.where(catalog_call_filter(F.col("request_url"), p) & (F.col("status") == 200))
     calls = with_page_keys(calls.select("capture_id", "run_id", "captured_at", "request_url", "body"))
     elems = calls.select(
         "capture_id", "run_id", "captured_at", "category_id", "start",
