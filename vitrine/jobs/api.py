@@ -242,3 +242,72 @@ FROM api_captures
 WHERE contains(request_url, '/api/storefront/catalog')
   AND (status <> 200 OR (body IS NOT NULL AND json_valid(body)))
 """
+
+
+def _first_nonempty_string_sql(item: str, keys: tuple[str, ...]) -> str:
+    parts = [
+        f"CASE WHEN json_type({item}, '$.{k}') = 'VARCHAR' AND json_extract_string({item}, '$.{k}') <> '' "
+        f"THEN json_extract_string({item}, '$.{k}') END"
+        for k in keys
+    ]
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+def _nonempty_list_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(body, '{path}') = 'ARRAY' AND json_array_length(body, '{path}') > 0 "
+            f"THEN json_extract(body, '{path}') END")
+
+
+# DuckDB SQL of the product elements: distinct successful catalog calls, the
+# first non-empty product list, one row per JSON object with its 0-based pos,
+# its URL path, absolute product URL and title string.
+_ELEMENTS_SQL = f"""
+c AS (
+  SELECT DISTINCT capture_id, run_id, captured_at, request_url, body FROM api_captures
+  WHERE starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?') AND status = 200
+    AND body IS NOT NULL AND json_valid(body)
+),
+a AS (
+  SELECT c.*, coalesce({_nonempty_list_sql('$.data.category.products')}, {_nonempty_list_sql('$.data.category.productList')},
+                      {_nonempty_list_sql('$.data.category.items')}, {_nonempty_list_sql('$.data.products')}) AS arr
+  FROM c
+),
+x AS (
+  SELECT capture_id, run_id, captured_at, request_url, i - 1 AS pos, json_extract(arr, '$[' || (i - 1) || ']') AS item
+  FROM a, range(1, CAST(coalesce(json_array_length(arr), 0) AS BIGINT) + 1) t(i)
+),
+p AS (
+  SELECT *, coalesce({_first_nonempty_string_sql('item', ('productPageUrl', 'url', 'productUrl', 'link'))}, '') AS path,
+         {_first_nonempty_string_sql('item', ('name', 'title', 'displayName'))} AS title_string
+  FROM x WHERE json_type(item) = 'OBJECT'
+),
+e AS (
+  SELECT *, CASE WHEN path = '' THEN '' WHEN starts_with(path, 'http') THEN path
+                 WHEN starts_with(path, '/shop/eu') THEN 'https://shop.example.com' || path
+                 WHEN starts_with(path, '/') THEN 'https://shop.example.com/shop/eu' || path
+                 ELSE 'https://shop.example.com/shop/eu/' || path END AS product_url,
+         json_extract_string(url_decode(regexp_extract(request_url, '[?&]variables=([^&#]*)', 1)), '$.categoryId') AS category_id
+  FROM p
+)
+"""
+
+ABSOLUTE_PRODUCT_URL_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT capture_id, CAST(pos AS INTEGER) AS pos, product_url FROM e
+"""
+
+DEDUP_PRODUCTS_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT run_id, product_url, arg_min(capture_id, (captured_at, capture_id, pos)) AS capture_id,
+       CAST(arg_min(pos, (captured_at, capture_id, pos)) AS INTEGER) AS pos
+FROM e WHERE product_url <> '' GROUP BY run_id, product_url
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT run_id, category_id, count(*) AS total,
+       count(DISTINCT CASE WHEN product_url <> '' THEN product_url END) AS unique_urls,
+       count(*) FILTER (WHERE product_url = '') AS no_url
+FROM e WHERE title_string IS NOT NULL OR product_url <> ''
+GROUP BY run_id, category_id
+"""
