@@ -261,7 +261,7 @@ def _nonempty_list_sql(path: str) -> str:
 # DuckDB SQL of the product elements: distinct successful catalog calls, the
 # first non-empty product list, one row per JSON object with its 0-based pos,
 # its URL path, absolute product URL and title string.
-_ELEMENTS_SQL = f"""
+PRODUCT_ELEMENTS_SQL = f"""
 c AS (
   SELECT DISTINCT capture_id, run_id, captured_at, request_url, body FROM api_captures
   WHERE starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?') AND status = 200
@@ -292,19 +292,19 @@ e AS (
 """
 
 ABSOLUTE_PRODUCT_URL_SQL = f"""
-WITH {_ELEMENTS_SQL}
+WITH {PRODUCT_ELEMENTS_SQL}
 SELECT capture_id, CAST(pos AS INTEGER) AS pos, product_url FROM e
 """
 
 DEDUP_PRODUCTS_SQL = f"""
-WITH {_ELEMENTS_SQL}
+WITH {PRODUCT_ELEMENTS_SQL}
 SELECT run_id, product_url, arg_min(capture_id, (captured_at, capture_id, pos)) AS capture_id,
        CAST(arg_min(pos, (captured_at, capture_id, pos)) AS INTEGER) AS pos
 FROM e WHERE product_url <> '' GROUP BY run_id, product_url
 """
 
 CATEGORY_COUNTS_SQL = f"""
-WITH {_ELEMENTS_SQL}
+WITH {PRODUCT_ELEMENTS_SQL}
 SELECT run_id, category_id, count(*) AS total,
        count(DISTINCT CASE WHEN product_url <> '' THEN product_url END) AS unique_urls,
        count(*) FILTER (WHERE product_url = '') AS no_url

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.jobs.api import PRODUCT_ELEMENTS_SQL
 from vitrine.functions import variant as V
 from vitrine.operators import elements as E
 from vitrine.jobs.html import html_capture_ingest_frame
@@ -186,3 +187,27 @@ SELECT c.run_id, coalesce(r.n_rows, 0) AS rows, coalesce(r.n_rows, 0) - coalesce
 FROM crawl_runs c LEFT JOIN r ON r.run_id = c.run_id LEFT JOIN a ON a.run_id = c.run_id
 WHERE c.mode = 'api'
 """
+
+RUN_SUMMARY_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+calls AS (
+  SELECT DISTINCT capture_id, run_id, status, body FROM api_captures
+  WHERE starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?')
+),
+cs AS (
+  SELECT run_id, count(*) AS calls,
+         count(*) FILTER (WHERE status <> 200 OR body IS NULL OR NOT coalesce(json_valid(body), false)) AS failed
+  FROM calls GROUP BY run_id
+),
+es AS (
+  SELECT run_id, count(*) AS products,
+         count(DISTINCT CASE WHEN product_url <> '' THEN product_url END) AS unique_products,
+         count(*) FILTER (WHERE path = '') AS no_url
+  FROM e WHERE title_string IS NOT NULL OR path <> '' GROUP BY run_id
+)
+SELECT r.run_id AS run_id, coalesce(cs.calls, 0) AS calls, coalesce(cs.failed, 0) AS failed,
+       coalesce(es.products, 0) AS products, coalesce(es.unique_products, 0) AS unique_products,
+       coalesce(es.no_url, 0) AS no_url
+FROM crawl_runs r LEFT JOIN cs ON cs.run_id = r.run_id LEFT JOIN es ON es.run_id = r.run_id
+WHERE r.mode = 'api'
+"""
