@@ -311,3 +311,46 @@ SELECT run_id, category_id, count(*) AS total,
 FROM e WHERE title_string IS NOT NULL OR product_url <> ''
 GROUP BY run_id, category_id
 """
+
+
+def _list_length_sql(doc: str) -> str:
+    paths = ("$.data.category.products", "$.data.category.productList", "$.data.category.items", "$.data.products")
+    lists = [f"CASE WHEN json_type({doc}, '{p}') = 'ARRAY' AND json_array_length({doc}, '{p}') > 0 "
+             f"THEN json_array_length({doc}, '{p}') END" for p in paths]
+    return "coalesce(" + ", ".join(lists) + ", 0)"
+
+
+API_PAGE_CUTOFF_SQL = f"""
+WITH calls AS (
+  SELECT DISTINCT capture_id, run_id, captured_at, request_url, status, body FROM api_captures
+  WHERE starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?')
+),
+v AS (SELECT *, url_decode(regexp_extract(request_url, '[?&]variables=([^&#]*)', 1)) AS vars FROM calls),
+k AS (
+  SELECT *, json_extract_string(jvars, '$.categoryId') AS category_id,
+         TRY_CAST(json_extract_string(jvars, '$.start') AS INTEGER) AS start,
+         status = 200 AND body IS NOT NULL AND coalesce(json_valid(body), false) AS ok
+  FROM (SELECT *, CASE WHEN coalesce(json_valid(vars), false) THEN vars ELSE 'null' END AS jvars FROM v)
+),
+chosen AS (
+  SELECT run_id, category_id, start, arg_max(capture_id, (status = 200, captured_at, capture_id)) AS capture_id
+  FROM k WHERE category_id IS NOT NULL AND start IS NOT NULL GROUP BY run_id, category_id, start
+),
+pg AS (
+  SELECT c.run_id, c.category_id, c.start, c.capture_id, NOT k.ok AS failed,
+         {_list_length_sql("CASE WHEN k.ok THEN k.body ELSE 'null' END")} AS n
+  FROM chosen c JOIN k ON k.capture_id = c.capture_id
+),
+w AS (
+  SELECT pg.*, r.max_pages, pg.start // 90 AS idx,
+         row_number() OVER (PARTITION BY pg.run_id, pg.category_id ORDER BY pg.start) - 1 AS rn,
+         coalesce(sum(CASE WHEN pg.start >= 90 AND (failed OR n < 90) THEN 1 ELSE 0 END) OVER (
+           PARTITION BY pg.run_id, pg.category_id ORDER BY pg.start
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stops
+  FROM pg LEFT JOIN crawl_runs r ON r.run_id = pg.run_id
+  WHERE pg.start >= 0 AND pg.start % 90 = 0
+)
+SELECT run_id, category_id, CAST(start AS INTEGER) AS start, capture_id, CAST(n AS INTEGER) AS n FROM w
+WHERE rn = idx AND NOT failed AND start <= 990 AND (max_pages IS NULL OR idx < max_pages)
+  AND (start = 0 OR (stops = 0 AND n > 0))
+"""
