@@ -354,3 +354,10 @@ SELECT run_id, category_id, CAST(start AS INTEGER) AS start, capture_id, CAST(n
 WHERE rn = idx AND NOT failed AND start <= 990 AND (max_pages IS NULL OR idx < max_pages)
   AND (start = 0 OR (stops = 0 AND n > 0))
 """
+
+FILTER_VALID_PRODUCTS_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}
+SELECT capture_id, CAST(pos AS INTEGER) AS pos, (title_string IS NOT NULL OR path <> '') AS valid,
+       CASE WHEN NOT (title_string IS NOT NULL OR path <> '') THEN 'no_title_or_url' END AS reason
+FROM e
+"""

@@ -211,3 +211,20 @@ SELECT r.run_id AS run_id, coalesce(cs.calls, 0) AS calls, coalesce(cs.failed, 0
 FROM crawl_runs r LEFT JOIN cs ON cs.run_id = r.run_id LEFT JOIN es ON es.run_id = r.run_id
 WHERE r.mode = 'api'
 """
+
+PRODUCTS_EXIST_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+d AS (SELECT DISTINCT run_id, product_url FROM e WHERE product_url <> ''),
+s AS (SELECT DISTINCT product_url FROM product_store WHERE source = 'scraper')
+SELECT d.run_id AS run_id, d.product_url AS product_url, s.product_url IS NOT NULL AS "exists"
+FROM d LEFT JOIN s ON s.product_url = d.product_url
+"""
+
+NEW_PRODUCTS_PER_RUN_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}
+SELECT run_id, product_url, arg_min({{'c': category_id}}, (captured_at, capture_id, pos)).c AS category_id
+FROM e
+WHERE product_url <> '' AND NOT EXISTS (
+  SELECT 1 FROM product_store s WHERE s.source = 'scraper' AND s.product_url = e.product_url)
+GROUP BY run_id, product_url
+"""
