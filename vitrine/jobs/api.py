@@ -361,3 +361,46 @@ SELECT capture_id, CAST(pos AS INTEGER) AS pos, (title_string IS NOT NULL OR pat
        CASE WHEN NOT (title_string IS NOT NULL OR path <> '') THEN 'no_title_or_url' END AS reason
 FROM e
 """
+
+
+def _truthy_text_sql(item: str, keys: tuple[str, ...]) -> str:
+    """Text of the first truthy member among ``keys`` (strings as is, others as JSON text), else ''."""
+    parts = []
+    for k in keys:
+        t = f"json_type({item}, '$.{k}')"
+        v = f"json_extract({item}, '$.{k}')"
+        truthy = (
+            f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN false "
+            f"WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) "
+            f"WHEN {t} = 'VARCHAR' THEN json_extract_string({item}, '$.{k}') <> '' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) <> 0 "
+            f"WHEN {t} = 'ARRAY' THEN json_array_length({v}) > 0 "
+            f"WHEN {t} = 'OBJECT' THEN len(json_keys({v})) > 0 ELSE true END"
+        )
+        text = f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({item}, '$.{k}') ELSE CAST({v} AS VARCHAR) END"
+        parts.append(f"CASE WHEN {truthy} THEN {text} END")
+    return "coalesce(" + ", ".join(parts) + ", '')"
+
+
+FIRST_TRUTHY_FIELDS_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+       {_truthy_text_sql('item', ('id', 'productId', 'itemId'))} AS raw_id,
+       {_truthy_text_sql('item', ('name', 'title', 'displayName'))} AS title,
+       {_truthy_text_sql('item', ('productPageUrl', 'url', 'productUrl', 'link'))} AS path,
+       {_truthy_text_sql('item', ('shortDescription', 'description'))} AS description
+FROM e
+"""
+
+PRODUCT_ID_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+f AS (
+  SELECT capture_id, pos, product_url, {_truthy_text_sql('item', ('id', 'productId', 'itemId'))} AS raw_id,
+         {_truthy_text_sql('item', ('name', 'title', 'displayName'))} AS title
+  FROM e
+)
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN raw_id <> '' THEN raw_id WHEN product_url <> '' THEN md5(product_url)
+            WHEN title <> '' THEN md5(title) ELSE '' END AS id
+FROM f
+"""
