@@ -404,3 +404,49 @@ SELECT capture_id, CAST(pos AS INTEGER) AS pos,
             WHEN title <> '' THEN md5(title) ELSE '' END AS id
 FROM f
 """
+
+
+def _number_of_text_sql(s: str) -> str:
+    """SQL of numbers.number_from_text over the text ``s``."""
+    run = f"regexp_extract({s}, '[0-9.,]+', 0)"
+    dec = f"regexp_extract({run}, '[.,]([0-9]{{1,2}})$', 1)"
+    whole = f"regexp_replace(CASE WHEN {dec} <> '' THEN regexp_replace({run}, '[.,][0-9]{{1,2}}$', '') ELSE {run} END, '[.,]', '', 'g')"
+    text = f"CASE WHEN {dec} <> '' THEN (CASE WHEN {whole} = '' THEN '0' ELSE {whole} END) || '.' || {dec} ELSE {whole} END"
+    return f"CASE WHEN regexp_matches({run}, '[0-9]') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def _truthy_sql(item: str, path: str) -> str:
+    t = f"json_type({item}, '{path}')"
+    v = f"json_extract({item}, '{path}')"
+    return (f"(CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN false WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) "
+            f"WHEN {t} = 'VARCHAR' THEN json_extract_string({item}, '{path}') <> '' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) <> 0 "
+            f"WHEN {t} = 'ARRAY' THEN json_array_length({v}) > 0 "
+            f"WHEN {t} = 'OBJECT' THEN len(json_keys({v})) > 0 ELSE true END)")
+
+
+def _token_number_sql(item: str, path: str) -> str:
+    t = f"json_type({item}, '{path}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract({item}, '{path}') AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' THEN {_number_of_text_sql(f'json_extract_string({item}, {chr(39)}{path}{chr(39)})')} END")
+
+
+def _first_truthy_number_sql(item: str, paths: tuple[str, ...]) -> str:
+    """Number of the first truthy value among ``paths`` (NULL if it holds none)."""
+    branches = " ".join(f"WHEN {_truthy_sql(item, p)} THEN {_token_number_sql(item, p)}" for p in paths)
+    return f"CASE {branches} END"
+
+
+API_PRICE_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}
+SELECT capture_id, CAST(pos AS INTEGER) AS pos, coalesce(
+  CASE WHEN json_type(item, '$.price') = 'OBJECT' THEN
+         {_first_truthy_number_sql('item', tuple(f'$.price.{k}' for k in ('originalPrice', 'discountPrice', 'value', 'amount', 'price')))}
+       WHEN {_truthy_sql('item', '$.price')} THEN {_token_number_sql('item', '$.price')} END,
+  CASE WHEN json_type(item, '$.salePrice') = 'OBJECT' THEN
+         {_first_truthy_number_sql('item', ('$.salePrice.value', '$.salePrice.amount'))} END,
+  CASE WHEN json_type(item, '$.memberPrice') = 'OBJECT' THEN
+         {_first_truthy_number_sql('item', ('$.memberPrice.originalPrice', '$.memberPrice.discountPrice'))} END
+) AS price
+FROM e
+"""
