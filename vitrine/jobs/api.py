@@ -450,3 +450,90 @@ SELECT capture_id, CAST(pos AS INTEGER) AS pos, coalesce(
 ) AS price
 FROM e
 """
+
+
+def _first_truthy_or_null_sql(item: str, paths: tuple[str, ...]) -> str:
+    """Text of the first truthy value among ``paths``, else NULL."""
+    parts = []
+    for p in paths:
+        t = f"json_type({item}, '{p}')"
+        text = f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({item}, '{p}') ELSE CAST(json_extract({item}, '{p}') AS VARCHAR) END"
+        parts.append(f"CASE WHEN {_truthy_sql(item, p)} THEN {text} END")
+    return "coalesce(" + ", ".join(parts) + ")"
+
+
+API_CATEGORY_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN json_type(item, '$.categories') = 'ARRAY' AND json_array_length(item, '$.categories') > 0 THEN
+    CASE json_type(item, '$.categories[0]')
+      WHEN 'VARCHAR' THEN json_extract_string(item, '$.categories[0]')
+      WHEN 'OBJECT' THEN CASE WHEN json_type(item, '$.categories[0].name') IS NULL THEN ''
+                              WHEN json_type(item, '$.categories[0].name') = 'VARCHAR'
+                              THEN json_extract_string(item, '$.categories[0].name') END
+    END
+  END AS category
+FROM e
+"""
+
+API_GENDER_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+g AS (
+  SELECT capture_id, pos, json_type(item, '$.gender') AS kind,
+         upper(CASE WHEN json_type(item, '$.gender') = 'VARCHAR' THEN json_extract_string(item, '$.gender') END) AS code,
+         lower(coalesce({_first_nonempty_string_sql('item', ('productPageUrl', 'url'))}, '')) AS u
+  FROM e
+)
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN kind = 'NULL' THEN 'OTHER' WHEN code IN ('M', 'MALE', 'MAN') THEN 'MAN'
+       WHEN code IN ('F', 'FEMALE', 'WOMAN') THEN 'WOMAN' WHEN contains(u, '/mens') THEN 'MAN'
+       WHEN contains(u, '/womens') THEN 'WOMAN' ELSE 'OTHER' END AS gender
+FROM g
+"""
+
+API_SIZES_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+s AS (
+  SELECT capture_id, pos,
+         CAST(CASE WHEN json_type(item, '$.sizes') = 'ARRAY' THEN json_extract(item, '$.sizes') ELSE '[]' END AS JSON[]) AS arr
+  FROM e
+),
+m AS (
+  SELECT capture_id, pos, list_transform(arr, lambda x: CASE json_type(x)
+      WHEN 'VARCHAR' THEN json_extract_string(x, '$')
+      WHEN 'OBJECT' THEN CASE WHEN json_type(x, '$.name') IS NULL THEN ''
+                              WHEN json_type(x, '$.name') = 'VARCHAR' THEN json_extract_string(x, '$.name')
+                              WHEN json_type(x, '$.name') = 'NULL' THEN NULL
+                              ELSE CAST(json_extract(x, '$.name') AS VARCHAR) END
+      WHEN 'NULL' THEN NULL ELSE CAST(x AS VARCHAR) END) AS mapped
+  FROM s
+)
+SELECT capture_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN len(mapped) > 0 AND NOT list_bool_or(list_transform(mapped, lambda v: v IS NULL))
+       THEN array_to_string(mapped, ', ') END AS size
+FROM m
+"""
+
+API_IMAGE_URL_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL},
+k AS (
+  SELECT capture_id, pos,
+    CASE WHEN json_type(item, '$.imageSet') = 'OBJECT' THEN
+      {_first_truthy_or_null_sql('item', ('$.imageSet.primaryFaceOutImage', '$.imageSet.primaryHoverImage', '$.imageSet.prodImage'))}
+    END AS image_key,
+    coalesce(
+      CASE WHEN json_type(item, '$.images[0]') = 'VARCHAR' AND {_truthy_sql('item', '$.images[0]')}
+           THEN json_extract_string(item, '$.images[0]')
+           WHEN json_type(item, '$.images[0]') = 'OBJECT' AND {_truthy_sql('item', '$.images[0].url')}
+           THEN {_first_truthy_or_null_sql('item', ('$.images[0].url',))} END,
+      {_first_truthy_or_null_sql('item', ('$.thumbnail', '$.imageUrl'))}
+    ) AS listed
+  FROM e
+)
+SELECT capture_id, CAST(pos AS INTEGER) AS pos, coalesce(
+  CASE WHEN image_key IS NOT NULL THEN 'https://img.example.com/i/' || image_key ||
+       CASE WHEN contains(image_key, '_prod1') OR contains(image_key, '_model1') THEN '' ELSE '_prod1' END END,
+  CASE WHEN starts_with(listed, 'http') THEN listed ELSE 'https://shop.example.com' || listed END,
+  '') AS image_url
+FROM k
+"""
