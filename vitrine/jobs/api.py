@@ -320,8 +320,9 @@ def _list_length_sql(doc: str) -> str:
     return "coalesce(" + ", ".join(lists) + ", 0)"
 
 
-API_PAGE_CUTOFF_SQL = f"""
-WITH calls AS (
+# DuckDB CTEs of the catalog pages a sequential scan keeps (``kept``).
+_KEPT_PAGES_SQL = f"""
+calls AS (
   SELECT DISTINCT capture_id, run_id, captured_at, request_url, status, body FROM api_captures
   WHERE starts_with(request_url, 'https://shop.example.com/api/storefront/catalog?')
 ),
@@ -349,10 +350,28 @@ w AS (
            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stops
   FROM pg LEFT JOIN crawl_runs r ON r.run_id = pg.run_id
   WHERE pg.start >= 0 AND pg.start % 90 = 0
+),
+kept AS (
+  SELECT run_id, category_id, start, capture_id, n FROM w
+  WHERE rn = idx AND NOT failed AND start <= 990 AND (max_pages IS NULL OR idx < max_pages)
+    AND (start = 0 OR (stops = 0 AND n > 0))
 )
-SELECT run_id, category_id, CAST(start AS INTEGER) AS start, capture_id, CAST(n AS INTEGER) AS n FROM w
-WHERE rn = idx AND NOT failed AND start <= 990 AND (max_pages IS NULL OR idx < max_pages)
-  AND (start = 0 OR (stops = 0 AND n > 0))
+"""
+
+API_PAGE_CUTOFF_SQL = f"""
+WITH {_KEPT_PAGES_SQL}
+SELECT run_id, category_id, CAST(start AS INTEGER) AS start, capture_id, CAST(n AS INTEGER) AS n FROM kept
+"""
+
+RUNNING_TOTALS_SQL = f"""
+WITH {PRODUCT_ELEMENTS_SQL}, {_KEPT_PAGES_SQL},
+nv AS (SELECT capture_id, count(*) FILTER (WHERE title_string IS NOT NULL OR path <> '') AS n_valid FROM e GROUP BY capture_id)
+SELECT kept.run_id AS run_id, kept.category_id AS category_id, CAST(kept.start AS INTEGER) AS start,
+       CAST(row_number() OVER (PARTITION BY kept.run_id, kept.category_id ORDER BY kept.start) AS INTEGER) AS page_no,
+       CAST(coalesce(nv.n_valid, 0) AS INTEGER) AS "rows",
+       CAST(sum(coalesce(nv.n_valid, 0)) OVER (PARTITION BY kept.run_id, kept.category_id ORDER BY kept.start
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM kept LEFT JOIN nv ON nv.capture_id = kept.capture_id
 """
 
 FILTER_VALID_PRODUCTS_SQL = f"""
