@@ -156,12 +156,21 @@ def normalized_columns(p: SiteProfile = DEFAULT_PROFILE, item: str = "item") ->
 
 
 def normalize_products(elements: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
-                       keep: tuple[str, ...] = ("capture_id", "pos")) -> DataFrame:
-    """Valid elements → product records (invalid elements give no row)."""
+                       keep: tuple[str, ...] = ("capture_id", "pos"), with_validity: bool = False) -> DataFrame:
+    """Valid elements → product records (invalid elements give no row).
+
+    With ``with_validity`` every element gives a row and a ``valid`` column
+    says which are products, so one pass over the elements can feed both the
+    records and the quarantine of invalid elements.
+    """
     prepared, view = A.prepare(elements, p)
-    valid = prepared.where(A.is_valid(view, p))
+    if with_validity:
+        rows = prepared.withColumn("_valid", A.is_valid(view, p))
+        extra = [F.col("_valid").alias("valid")]
+    else:
+        rows, extra = prepared.where(A.is_valid(view, p)), []
     price = A.price_compat_stages(view, p, "_price") if p.compat else A.price_stages(view, p, "_price")
-    return apply_stages(valid, [*field_stages(view, p), *price]).select(*keep, *normalized_columns(p))
+    return apply_stages(rows, [*field_stages(view, p), *price]).select(*keep, *normalized_columns(p), *extra)
 
 
 def element_url_facts(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
