@@ -186,38 +186,42 @@ def html_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_html_products(spark, tables_dir).select("page_id", "metadata")
 
 
-def listing_pages(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Listing pages with their link count and next-page signal, one row per page."""
-    # The text test for the next offset runs on the raw row, before the parse,
-    # so raw HTML never crosses a shuffle.
-    keyed = PG.listing_keys(_captures(spark, tables_dir))
+def parsed_listing_pages(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Fetched listing pages parsed once, with category_id, start and the next-offset text test.
+
+    The text test runs on the raw row, before the parse, so raw HTML never
+    crosses a shuffle.
+    """
+    keyed = PG.listing_keys(captures)
     nxt = F.concat(F.lit("start="), (F.col("start") + p.page_size).cast("string"))
     keyed = keyed.withColumn("_next_in_text", F.coalesce(F.col("html").contains(nxt), F.lit(False)))
-    pages = PG.read_pages(keyed, p, ("links",), kind="listing", ok_only=True,
-                          keep=("category_id", "start", "_next_in_text"))
-    links = PG.product_links(pages, p).groupBy("page_id").agg(F.count("*").cast("int").alias("links"))
-    base = pages.join(links, "page_id", "left")
-    return base.select(
+    return PG.read_pages(keyed, p, ("links",), kind="listing", ok_only=True,
+                         keep=("category_id", "start", "_next_in_text"))
+
+
+def listing_page_facts(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per parsed listing page with its product-link count and next-page signal."""
+    counts = links.groupBy("page_id").agg(F.count("*").cast("int").alias("links"))
+    return pages.join(counts, "page_id", "left").select(
         "page_id", "run_id", "captured_at", "url", "category_id", "start",
         F.coalesce("links", F.lit(0)).alias("links"),
         (F.col("f.has_next_control") | F.col("_next_in_text")).alias("has_next"),
     )
 
 
-def listing_page_cutoff(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def cutoff_pages(facts: DataFrame, runs: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Listing pages a sequential crawl reads: it stops at an empty page, after a short one
     or one without a next control, at the run's page limit and after the last offset."""
-    pages = listing_pages(spark, tables_dir, p).where(
+    pages = facts.where(
         F.col("category_id").isNotNull() & (F.col("start") >= 0) & (F.col("start") % p.page_size == 0)
     )
     dedup = pages.groupBy("run_id", "category_id", "start").agg(
         F.max_by(F.struct("page_id", "links", "has_next"), F.struct("captured_at", "page_id")).alias("c")
     ).select("run_id", "category_id", "start", "c.*")
-    runs = read_table(spark, tables_dir, "crawl_runs").select("run_id", "max_pages")
     w = Window.partitionBy("run_id", "category_id").orderBy("start")
     idx = (F.col("start") / p.page_size).cast("int")
     bad = ~((F.col("links") == p.page_size) & F.col("has_next"))
-    scanned = dedup.join(runs, "run_id", "left").select(
+    scanned = dedup.join(runs.select("run_id", "max_pages"), "run_id", "left").select(
         "*",
         (F.row_number().over(w) - 1 == idx).alias("_contiguous"),
         F.coalesce(F.sum(bad.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bad"),
@@ -230,6 +234,17 @@ def listing_page_cutoff(spark: SparkSession, tables_dir: str, p: SiteProfile = D
     return kept.select("run_id", "category_id", "start", "page_id", "links")
 
 
+def listing_pages(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Listing pages with their link count and next-page signal, one row per page."""
+    pages = parsed_listing_pages(_captures(spark, tables_dir), p)
+    return listing_page_facts(pages, PG.product_links(pages, p))
+
+
+def listing_page_cutoff(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Listing pages a sequential crawl reads (see ``cutoff_pages``)."""
+    return cutoff_pages(listing_pages(spark, tables_dir, p), read_table(spark, tables_dir, "crawl_runs"), p)
+
+
 def distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product URLs per run in first-seen order across its listing pages."""
     links = PG.product_links(_listing(spark, tables_dir))

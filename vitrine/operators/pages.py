@@ -53,27 +53,29 @@ def product_links(pages: DataFrame, p: SiteProfile = DEFAULT_PROFILE) -> DataFra
     storefront base. Columns: page_id, run_id, captured_at, pos, url.
     """
     keys = ("page_id", "run_id", "captured_at")
+    base = F.lit(p.base_url)
     if p.compat:
         raw = F.posexplode(F.col("f.anchors")).alias("o", "a")
         t1 = pages.select(*keys, "url", raw).where(
             F.col("a.href").contains("/p/") & ~F.col("a.href").contains("category")
-        ).select(*keys, F.lit(1).alias("tier"), "o", canonical_url(F.col("url"), F.col("a.href")).alias("link"))
+        ).select(*keys, F.lit(1).alias("tier"), "o", F.col("url").alias("base"), F.col("a.href").alias("href"))
         t2a = pages.select(*keys, raw).where(
             F.lower(F.col("a.href")).contains("/p/") & ~F.lower(F.col("a.href")).contains("category")
-        ).select(*keys, F.lit(2).alias("tier"), "o", canonical_url(F.lit(p.base_url), F.col("a.href")).alias("link"))
+        ).select(*keys, F.lit(2).alias("tier"), "o", base.alias("base"), F.col("a.href").alias("href"))
         t2b = pages.select(*keys, F.posexplode(F.col("f.product_url_attrs")).alias("o", "href")).where(
             F.col("href").contains("/p/")
-        ).select(*keys, F.lit(2).alias("tier"), (F.col("o") + (1 << 30)).alias("o"),
-                 canonical_url(F.lit(p.base_url), F.col("href")).alias("link"))
-        cands = t1.unionByName(t2a).unionByName(t2b)
+        ).select(*keys, F.lit(2).alias("tier"), (F.col("o") + (1 << 30)).alias("o"), base.alias("base"), "href")
+        raw_cands = t1.unionByName(t2a).unionByName(t2b)
     else:
         t1 = pages.select(*keys, "url", F.posexplode(F.col("f.anchors")).alias("o", "a")).select(
-            *keys, F.lit(1).alias("tier"), "o", canonical_url(F.col("url"), F.col("a.href")).alias("link")
+            *keys, F.lit(1).alias("tier"), "o", F.col("url").alias("base"), F.col("a.href").alias("href")
         )
         t2 = pages.select(*keys, F.posexplode(F.col("f.product_url_attrs")).alias("o", "href")).select(
-            *keys, F.lit(2).alias("tier"), "o", canonical_url(F.lit(p.base_url), F.col("href")).alias("link")
+            *keys, F.lit(2).alias("tier"), "o", base.alias("base"), "href"
         )
-        cands = t1.unionByName(t2)
+        raw_cands = t1.unionByName(t2)
+    # One resolution over both tiers: each candidate carries its own base.
+    cands = raw_cands.select(*keys, "tier", "o", canonical_url(F.col("base"), F.col("href")).alias("link"))
     if p.compat:
         good = cands.where(F.col("link").isNotNull())
         page_w = Window.partitionBy("page_id")

@@ -30,16 +30,15 @@ def html_catalog_crawl_job(spark: SparkSession, tables_dir: str, run_id: int | N
     clean.where(F.col("reason").isNotNull()).select("page_id", "run_id", "url", "reason") \
         .write.mode("overwrite").parquet(root + f"/quarantine/run_id={run_id}")
 
-    # Each step's small result is written and read back: that cuts the lineage
-    # (a lost executor recomputes from these files, not from the raw pages) and
-    # keeps the later joins from re-planning the page parse several times over.
-    kept = write_table(
-        HJ.listing_page_cutoff(spark, tables_dir, p).where(F.col("run_id") == F.lit(run_id)),
-        root + f"/listing_pages/run_id={run_id}",
-    ).select("page_id")
-    listing = PG.read_pages(caps.join(kept, "page_id", "left_semi"), p, ("links",), kind="listing", ok_only=True)
-    links = PG.product_links(listing, p)
-    firsts = links.groupBy("run_id", "url").agg(F.min(F.struct("captured_at", "page_id", "pos")).alias("o"))
+    # Each step's result is written and read back: the listing pages are parsed
+    # once for both the cutoff and the links, a lost executor recomputes from
+    # these files rather than from raw pages, and the later joins do not
+    # re-plan the parse several times over.
+    listing = write_table(HJ.parsed_listing_pages(caps, p), root + f"/listing_pages/run_id={run_id}")
+    links = write_table(PG.product_links(listing, p), root + f"/listing_links/run_id={run_id}")
+    kept = HJ.cutoff_pages(HJ.listing_page_facts(listing, links), runs, p).select("page_id")
+    firsts = links.join(kept, "page_id", "left_semi").groupBy("run_id", "url").agg(
+        F.min(F.struct("captured_at", "page_id", "pos")).alias("o"))
     first_seen = write_table(firsts.select("run_id", "url", "o.captured_at", "o.page_id", "o.pos"),
                              root + f"/first_seen/run_id={run_id}")
     ranked = write_table(
