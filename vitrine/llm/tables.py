@@ -40,6 +40,7 @@ def rewrite_texts(
     most. ``rewrite`` maps (text bytes, marks) to (new text bytes, *values); the
     values fill the columns that the DDL string ``report`` declares, which
     replace input columns of the same name. Other input columns pass unchanged.
+    Marks grow with the input, so both sides are dealt out by id at every size.
     """
     added = T.StructType.fromDDL(report) if report else T.StructType()
     kept = [c for c in docs.columns if c not in added.names]
@@ -47,7 +48,7 @@ def rewrite_texts(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{text_col}`").alias("text"),
         F.struct(F.lit(0).alias("-"), *[F.col(f"`{c}`") for c in kept if c not in (id_col, text_col)]).alias("others"),
-    ).join(marks, "id", "left").select("id", "text", "others", "marks")
+    ).join(marks.hint("shuffle_merge"), "id", "left").select("id", "text", "others", "marks")
     types = [pa.binary(), *(to_arrow_type(f.dataType) for f in added)]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
