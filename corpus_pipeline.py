@@ -22,7 +22,8 @@ from vitrine.llm.tables import read_corpus_table, written
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rejected ones, whose number grows with the input: both are dealt out by id."""
+    return docs.join(rejected.select("doc_id").hint("shuffle_merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
