@@ -17,8 +17,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Pages and bodies can be large; keep Arrow batches to the HTML parser small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
