@@ -15,3 +15,12 @@ def test_positions_match_row_number(spark):
     expected = df.withColumn("ord", (F.row_number().over(Window.partitionBy("g").orderBy("a", "b")) - 1).cast("int"))
     assert got.count() == len(rows)
     assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_written_positions_of_a_large_group_with_more_columns(spark, tmp_path):
+    df = spark.range(1_000_000).selectExpr("1 as g", "xxhash64(id) as a", "id as b", "concat('u', id) as url")
+    position_in_group(df, "g", ["a", "b"], partitions=16).write.parquet(str(tmp_path / "out"))
+    found = spark.read.parquet(str(tmp_path / "out"))
+    expected = F.row_number().over(Window.partitionBy("g").orderBy("a", "b")) - 1
+    assert found.withColumn("expected", expected).where("ord != expected").count() == 0
+    assert found.count() == 1_000_000

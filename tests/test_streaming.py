@@ -1,4 +1,4 @@
-"""The capture stream: replays across micro-batches, late calls, restarts.
+"""The capture stream: replays across micro-batches, late calls and runs, restarts.
 
 Captures below are made up for the tests.
 """
@@ -7,8 +7,13 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from vitrine.functions.variant import parse_json
+from vitrine.functions.vectors import l2_normalize
+from vitrine.schemas import TABLES
 from vitrine.streaming.captures import stream_capture_ingest
+from vitrine.streaming.refresh import incremental_refresh
 
 URL = "https://shop.example.com/api/storefront/catalog?variables=%7B%7D"
 
@@ -25,16 +30,17 @@ def write_captures(path, rows):
                    path)
 
 
-def cap(cid, run_id, hour):
-    return (cid, run_id, datetime(2026, 5, 1, hour), URL, 200, "application/json", "browser", '{"data": {}}')
+def cap(cid, run_id, hour, month=5):
+    return (cid, run_id, datetime(2026, month, 1, hour), URL, 200, "application/json", "browser", '{"data": {}}')
 
 
-def test_replays_across_batches_late_calls_and_restart(spark, tables, tmp_path):
-    runs = [
-        (1, "api", datetime(2026, 5, 1, 0), datetime(2026, 5, 1, 12), None, []),
-        (2, "api", datetime(2026, 5, 1, 0), None, None, []),  # never finished
-    ]
-    folder = tables(crawl_runs=runs)
+def runs_of(*finished):
+    end = {True: datetime(2026, 5, 1, 12), False: None}
+    return [(i, "api", datetime(2026, 5, 1, 0), end[f], None, []) for i, f in enumerate(finished, 1)]
+
+
+def test_no_capture_is_lost_or_repeated(spark, tables, tmp_path):
+    folder = tables(crawl_runs=runs_of(True, False))
     source = tmp_path / "captures"
     source.mkdir()
     write_captures(source / "part-a.parquet", [cap(1, 1, 9), cap(2, 1, 10), cap(3, 2, 10)])
@@ -42,11 +48,51 @@ def test_replays_across_batches_late_calls_and_restart(spark, tables, tmp_path):
     out, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
 
     def run():
-        rows = stream_capture_ingest(spark, folder, out_dir=out, checkpoint=checkpoint,
-                                     source_dir=str(source), source_glob="part-*.parquet").collect()
-        return sorted((r["capture_id"], r["run_id"], r["late"]) for r in rows)
+        found = stream_capture_ingest(spark, folder, out_dir=out, checkpoint=checkpoint, source=str(source))
+        assert dict(found.dtypes)["run_id"] == "bigint"
+        return sorted((r["capture_id"], r["run_id"], r["late"]) for r in found.collect())
 
     assert run() == [(1, 1, False), (2, 1, False), (4, 1, True)]
     assert run() == [(1, 1, False), (2, 1, False), (4, 1, True)]  # a restart repeats nothing
-    write_captures(source / "part-c.parquet", [cap(1, 1, 9), cap(5, 1, 11)])
+    write_captures(source / "part-c.parquet", [cap(1, 1, 9), cap(5, 1, 11, month=2)])  # three months behind
     assert run() == [(1, 1, False), (2, 1, False), (4, 1, True), (5, 1, False)]
+    tables(crawl_runs=runs_of(True, True))  # the second run finishes after its captures arrived
+    assert (3, 2, False) in run() and len(run()) == 5
+
+
+def test_refresh_without_captures_and_after_a_failed_attempt(spark, tables, tmp_path, monkeypatch):
+    empty = {name: [] for name in ("api_captures", "category_nav", "product_store")}
+    folder = tables(crawl_runs=runs_of(True), **empty)
+    assert incremental_refresh(spark, folder, root=str(tmp_path / "a")).collect() == []
+    from vitrine.plans import api_refresh
+
+    whole = api_refresh.write_table
+    for writes in range(4):
+        left = [writes]
+
+        def break_off(*args, whole=whole, left=left, **more):
+            if not left[0]:
+                raise OSError("stopped by the test")
+            left[0] -= 1
+            return whole(*args, **more)
+
+        monkeypatch.setattr(api_refresh, "write_table", break_off)
+        root = str(tmp_path / f"b{writes}")
+        try:
+            incremental_refresh(spark, folder, root=root)
+        except OSError:
+            pass
+        monkeypatch.setattr(api_refresh, "write_table", whole)
+        assert incremental_refresh(spark, folder, root=root).collect() == []
+    assert set(TABLES) >= set(empty)
+
+
+def test_json_is_valid_as_a_whole(spark):
+    texts = ['{"a":1}', " [1] ", "null", '{"a":1} x', "1,2", "1] x", "1} x", "", None, "{", '1,"w":2']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True] * 3 + [False] * 8
+
+
+def test_normalized_vectors(spark):
+    rows = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],), (None,)], "v array<float>").select(l2_normalize(F.col("v"))).collect()
+    assert [r[0] and [round(x, 6) for x in r[0]] for r in rows] == [[0.6, 0.8], [0.0, 0.0], None]

@@ -112,8 +112,8 @@ def price_stages(f: Column, p: SiteProfile = DEFAULT_PROFILE) -> list[dict]:
         F.when(p1.isNotNull() & (p1 != 0), F.struct(p1.alias("price"), F.col("_h_c1").alias("currency")))
         .when(p2.isNotNull() & (p2 != 0), F.struct(p2.alias("price"), F.col("_h_c2").alias("currency")))
         .when(F.col("_h_s3"), F.struct(p3.alias("price"), F.col("_h_c3").alias("currency")))
-        .when(p2.isNotNull(), F.struct(p2.alias("price"), F.col("_h_c2").alias("currency")))
-        .when(p1.isNotNull(), F.struct(p1.alias("price"), F.col("_h_c1").alias("currency")))
+        .when(F.lit(p.compat) & p2.isNotNull(), F.struct(p2.alias("price"), F.col("_h_c2").alias("currency")))
+        .when(F.lit(p.compat) & p1.isNotNull(), F.struct(p1.alias("price"), F.col("_h_c1").alias("currency")))
         .otherwise(F.struct(F.lit(None).cast("double").alias("price"), F.lit(p.currency).alias("currency")))
     )
     return [first, second, {"_h_price": chosen}, {"price": F.col("_h_price.price"), "currency": F.col("_h_price.currency")}]

@@ -18,8 +18,14 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def parse_json(text: Column) -> Column:
-    """Text → VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text → VARIANT; NULL when the text is not valid JSON as a whole.
+
+    The parser stops after the first value, whatever follows. Inside an array and
+    inside an object, nothing but a single value parses both times.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def field(value: Column, key: str) -> Column:

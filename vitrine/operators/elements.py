@@ -15,7 +15,6 @@ from vitrine.functions import variant as V
 from vitrine.functions.variant import apply_stages
 from vitrine.functions.urls import first_query_value
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
-from vitrine.sources.tables import spread_thin_input
 
 
 def distinct_captures(captures: DataFrame, key: str = "capture_id") -> DataFrame:
@@ -62,7 +61,7 @@ def product_array(doc: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
 
 def catalog_elements(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
                      objects_only: bool = True, keep: tuple[str, ...] = (),
-                     drop_replays: bool = True, spread_thin: bool = True) -> DataFrame:
+                     drop_replays: bool = True) -> DataFrame:
     """One row per product element of every distinct, successful catalog call.
 
     Columns: capture_id, run_id, captured_at, category_id, start, pos, item
@@ -73,17 +72,12 @@ def catalog_elements(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
     Dropping replays shuffles whole response bodies on ``capture_id``. A caller
     whose own grouping already collapses identical rows (a first-per-key pick
     ordered by capture_id and pos) passes ``drop_replays=False`` and saves that
-    shuffle. ``spread_thin`` then spreads a scan that yields fewer tasks than
-    there are cores; it must see a plain scan (asking a plan with a shuffle for
-    its partition count runs that shuffle), so a caller whose ``captures``
-    come out of a join spreads the scan itself and passes False.
+    shuffle.
     """
     catalog = captures.where(catalog_call_filter(F.col("request_url"), p) & (F.col("status") == 200))
     calls = catalog.select("capture_id", "run_id", "captured_at", "request_url", "body", *keep)
     if drop_replays:
         calls = distinct_captures(calls)
-    elif spread_thin:
-        calls = spread_thin_input(calls, "capture_id")
     calls = with_page_keys(calls)
     docs = with_document(calls.withColumn("status", F.lit(200)))
     exploded = docs.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import html_fields as H
+from vitrine.functions import variant as V
 from vitrine.functions.urls import canonical_url, category_id_from_url, first_query_value, is_product_url
 from vitrine.functions.variant import apply_stages
 from vitrine.operators.html_pass import page_features
@@ -113,7 +114,7 @@ def product_records(pages: DataFrame, p: SiteProfile = DEFAULT_PROFILE, keep: tu
         "size": H.sizes(f, p),
     }
     staged = staged.select("*", *[c.alias(k) for k, c in fields.items()])
-    ld = F.try_element_at(F.filter(f["scripts"], lambda s: s["type"] == "application/ld+json"), F.lit(1))["content"]
+    ld = F.try_element_at(F.filter(f["scripts"], lambda s: (s["type"] == "application/ld+json") & V.parse_json(s["content"]).isNotNull()), F.lit(1))["content"]
     meta = H.metadata(
         {
             "url": F.col("url"), "title": F.col("title"), "price": F.col("price"),

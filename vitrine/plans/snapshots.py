@@ -8,7 +8,6 @@ executor recomputes from the written files instead of from the raw captures.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -28,8 +27,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def snapshot_path(root: str, label: str) -> str:
@@ -57,7 +55,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def local_basename(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))

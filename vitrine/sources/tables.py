@@ -16,16 +16,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``name`` under ``tables_dir`` with its declared schema."""
     apply_job_settings(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-
-
-def spread_thin_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer tasks than there are cores.
-
-    A large capture set is read in thousands of file splits and is left as is,
-    so no response body is shuffled. A small file stored in a few row groups
-    would otherwise run its per-element work on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
