@@ -60,6 +60,13 @@ def test_no_capture_is_lost_or_repeated(spark, tables, tmp_path):
     assert (3, 2, False) in run() and len(run()) == 5
 
 
+def test_a_table_stored_as_one_file(spark, tables, tmp_path):
+    folder = tables(crawl_runs=runs_of(True))
+    write_captures(f"{folder}/api_captures.parquet", [cap(1, 1, 9), cap(1, 1, 9), cap(2, 1, 10)])
+    out = stream_capture_ingest(spark, folder, out_dir=str(tmp_path / "table"), checkpoint=str(tmp_path / "checkpoint"))
+    assert out.count() == 2
+
+
 def test_refresh_without_captures_and_after_a_failed_attempt(spark, tables, tmp_path, monkeypatch):
     empty = {name: [] for name in ("api_captures", "category_nav", "product_store")}
     folder = tables(crawl_runs=runs_of(True), **empty)
