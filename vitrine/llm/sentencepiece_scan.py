@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ from vitrine.llm.tables import read_corpus_table, written
 
 CHUNK_CHARS = 32_768
 MOST_WORDS = 400_000
+# Merging takes time with the square of a word's length, the search for a path in proportion to it.
+SHORT_WORD = 48
 BLANK = "▁"
+NEVER = -1e30
 
 
 class PieceModel:
@@ -38,24 +42,32 @@ class PieceModel:
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
+        self.begun = {p[:n] for p in self.ids for n in range(2, len(p) + 1)}
         self.text = [b"" if i in special else model.id_to_piece(i).replace(BLANK, " ").encode() for i in ids]
         for value, i in enumerate(self.bytes):
             self.text[i] = bytes([value])
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
         self.ids = {p: i for p, i in self.ids.items() if self.merged(p) == [p]}  # others never come out of merging
-        if any(BLANK in p.lstrip(BLANK) for p in self.ids):
-            raise ValueError("pieces that go on after a blank are not supported")
+        if any(BLANK in p.lstrip(BLANK) or "\n" in p or "\t" in p for p in self.ids):
+            raise ValueError("pieces that go on after a blank or hold line ends or tabs are not supported")
 
     def merged(self, text: str) -> list[str]:
         """Characters of a short text joined by the best-scored pair, again and again."""
-        parts = list(text)
-        while True:
-            scores = [self.scores.get(a + b, -1e30) for a, b in zip(parts, parts[1:], strict=False)]
-            if not scores or max(scores) == -1e30:
-                return parts
-            at = scores.index(max(scores))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores:
+            best = max(scores)
+            if best == NEVER:
+                break
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+        return parts
 
     def fits(self, left: str, right: str) -> bool:
         """Whether two pieces side by side stay as they are."""
@@ -71,12 +83,17 @@ class PieceModel:
     def following(self, text: str, at: int) -> Iterator[str]:
         """Pieces that start at a place: entries of the model, and the character itself."""
         yield text[at]
-        for end in range(at + 2, min(len(text), at + self.longest) + 1):
-            if text[at:end] in self.ids:
-                yield text[at:end]
+        for end in range(at + 2, len(text) + 1):
+            piece = text[at:end]
+            if piece not in self.begun:
+                return
+            if piece in self.ids:
+                yield piece
 
     def word(self, text: str) -> list[int]:
-        """Ids of a text without blanks inside, by the same search with a single start."""
+        """Ids of a text without blanks inside: merged if it is short, else by the search with a single start."""
+        if len(text) <= SHORT_WORD:
+            return self.numbered(self.merged(text))
         last: list[str | None] = [""] + [None] * len(text)
         for at in range(len(text)):
             before = last[at]
@@ -102,14 +119,24 @@ class PieceModel:
 _PART = re.compile(f"{BLANK}+[^{BLANK}\n\t]*|[^{BLANK}\n\t]+|[\n\t]")
 
 
+_START = re.compile(f"[^{BLANK}]{BLANK}")
+
+
 def prepared(text: str) -> str:
     return BLANK + text.replace(" ", BLANK) if text else ""
 
 
-def encode_short(model: PieceModel, text: str) -> list[int]:
+@lru_cache(maxsize=2)
+def piece_model(model_file: str) -> PieceModel:
+    """The model with all that it has learned of words and pairs, kept for a worker's next task."""
+    return PieceModel(model_file)
+
+
+def encode_words(model: PieceModel, text: str) -> list[int]:
+    """Ids of a prepared text that starts with a blank; each distinct word is searched once."""
     ids: list[int] = []
     known = model.words
-    for part in _PART.findall(prepared(text)):
+    for part in _PART.findall(text):
         found = known.get(part)
         if found is None:
             if len(known) > MOST_WORDS:
@@ -119,6 +146,21 @@ def encode_short(model: PieceModel, text: str) -> list[int]:
     return ids
 
 
+def encode_short(model: PieceModel, text: str) -> list[int]:
+    return encode_words(model, prepared(text))
+
+
+def word_starts(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The first and the last place within a chunk where a word starts, which no piece reaches across."""
+    first = _START.search(text, start, end)
+    if first is None:
+        return None
+    last = text.rindex(BLANK, first.end() - 1, end)
+    while text[last - 1] == BLANK:
+        last -= 1
+    return first.end() - 1, last
+
+
 State = tuple[int, str]  # how far a piece reaches past a cut, and the piece
 
 
@@ -150,7 +192,15 @@ def reach(model: PieceModel, text: str, start: int, end: int, entries: list[Stat
 
 def transfer(model: PieceModel, text: str, start: int, end: int) -> list[tuple[State, State]]:
     """The finite entries of a chunk's matrix: pieces across its start and end that a path connects."""
-    entries = states_at(model, text, start)
+    words = word_starts(text, start, end)
+    if words:  # what comes before the first word and after the last start don't depend on each other
+        heads = {before for before, _ in transfer(model, text, start, words[0])}
+        tails = _leaving(model, text, words[1], end, [(0, "")])
+        return [(before, after) for before in heads for _, after in tails]
+    return _leaving(model, text, start, end, states_at(model, text, start))
+
+
+def _leaving(model: PieceModel, text: str, start: int, end: int, entries: list[State]) -> list[tuple[State, State]]:
     places = reach(model, text, start, end, entries)
     return [
         (entries[number], (past, piece))
@@ -172,6 +222,11 @@ def path_states(matrices: list[list[tuple[State, State]]]) -> list[State]:
 
 def trace(model: PieceModel, text: str, start: int, end: int, entry: State, leave: State) -> list[int]:
     """Ids of a chunk between the pieces across its start and its end; the latter belongs to it."""
+    words = word_starts(text, start, end)
+    if words:
+        (_, last), = _leaving(model, text, start, words[0], [entry])
+        head = trace(model, text, start, words[0], entry, last)
+        return head + encode_words(model, text[words[0] : words[1]]) + trace(model, text, words[1], end, (0, ""), leave)
     places = reach(model, text, start, end, [entry])
     at, piece, pieces = end - start + leave[0], leave[1], []
     while (at, piece) != entry:
@@ -195,7 +250,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     ids_type = T.StructField("ids", T.ArrayType(T.IntegerType()))
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             ids = [encode_short(model, text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
@@ -215,7 +270,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     state, kind = "struct<past:int,piece:string>", pa.struct([("past", pa.int32()), ("piece", pa.string())])
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             found = [
                 [{"a": dict(zip(("past", "piece"), a, strict=True)), "b": dict(zip(("past", "piece"), b, strict=True))}
@@ -235,7 +290,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([ids, chunk, pa.array(entry, kind), pa.array(leave, kind)], names=["id", "chunk", "entry", "leave"])
 
     def trace_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             ids = [
                 trace(model, r["text"], r["from"], r["from"] + r["size"], tuple(r["entry"].values()), tuple(r["leave"].values()))
@@ -257,7 +312,7 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
     narrow = encoded.select(F.col(f"`{id_col}`").alias(id_col), F.col(f"`{ids_col}`").alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = PieceModel(model_file).text
+        text = piece_model(model_file).text
         for batch in batches:
             whole = [b"".join(map(text.__getitem__, ids or ())).removeprefix(b" ").decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(whole, pa.string())], names=[id_col, "ids", "text"])
