@@ -110,6 +110,7 @@ TABLES = {
     "category_slugs": CATEGORY_SLUGS,
     "crawl_runs": CRAWL_RUNS,
     "api_captures": API_CAPTURES,
+    "daily_captures": API_CAPTURES,
     "html_captures": HTML_CAPTURES,
     "image_captures": IMAGE_CAPTURES,
     "product_store": PRODUCT_STORE,
