@@ -42,8 +42,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that repeat an id with the same text, one stays.
+    """
+    kept = _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return kept.withColumn("_same", F.sha2("text", 256)).dropDuplicates(["doc_id", "_same"]).drop("_same")
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
