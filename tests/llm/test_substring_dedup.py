@@ -1,3 +1,5 @@
+import random
+
 from vitrine.llm.substring_dedup import drop_repeated_passages, units
 
 WORDS = "amber birch cedar delta ember frost grove heron inlet jetty kiosk lemon maple north ocean pearl quail river stone".split()
@@ -37,3 +39,26 @@ def test_units_cover_the_text():
     for text in ("", "a", "a. b\n\n c!", "\n\n", "no end", "one. two? \n three..."):
         spans = list(units(text))
         assert "".join(text[a:b] for a, b in spans) == text
+
+
+def test_passages_are_found_whatever_surrounds_them(spark):
+    rng = random.Random(3)
+
+    def some(n):
+        return [rng.choice(WORDS) + str(rng.randrange(10_000)) for _ in range(n)]
+
+    source, copies = [], []
+    for _ in range(40):
+        passage = some(60)
+        changed = [*passage[:30], "other", *passage[31:]]
+        lines = "\n".join(" ".join(passage[i : i + 3]) for i in range(0, 60, 3))
+        source += [" ".join(some(13) + passage + some(9)), " ".join(passage), "\n".join([*some(2), lines, *some(2)])]
+        copies += [" ".join(some(8) + passage + some(21)), " ".join(changed), "\n".join([*some(1), lines, *some(3)])]
+    rows = list(enumerate(source + copies))
+    # Each kind of passage is held by one earlier document only.
+    for kind, least in ((0, 30), (1, 30), (2, 60)):
+        docs = spark.createDataFrame([r for r in rows if r[0] % 3 == kind], "doc_id long, text string")
+        out = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+        for doc, text in rows[kind::3]:
+            gone = len(text.split()) - len(out[doc].split())
+            assert gone == 0 if doc < len(source) else gone >= least, (kind, doc, gone)
