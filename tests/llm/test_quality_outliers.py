@@ -45,3 +45,18 @@ def test_odd_rows(spark):
     assert not any(out[i].kept for i in (1000, 1001, 1002, 1003)) and not out[1002].base_failed
     assert judge_quality(docs.limit(0)).collect() == []
     assert judge_quality(docs).count() == len(rows)
+
+
+def test_texts_of_small_languages_are_measured_too(spark):
+    rng = random.Random(4)
+
+    def ordinary():
+        return " ".join(rng.choice("the ocean was calm that evening, and They slept".split()) + str(rng.randrange(90)) for _ in range(80))
+
+    junk = " ".join(f"%%{i}$$" for i in range(99))
+    small = [(i, ordinary(), f"l{i % 4}", "web") for i in range(80)] + [(900, junk, "l1", "web")]
+    large = [(i, ordinary(), "en", "web") for i in range(100, 300)] + [(i, ordinary(), "xx", "web") for i in range(300, 305)] + [(900, junk, "xx", "web")]
+    for rows in (small, large):
+        out = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+        assert len(out) == len(rows) and all(r.distance is not None and not r.base_failed for r in out)
+        assert [r.doc_id for r in out if not r.kept] == [900]

@@ -155,7 +155,8 @@ def judge_quality(
     that lie further out than one ordinary text in a million.
 
     A source with fewer than ``MIN_GROUP`` texts is judged with the other small
-    sources of its language; if those are fewer too, their texts are kept. Nulls
+    sources of its language; if those are fewer too, with such remainders of all
+    languages; and if even these are fewer, by an estimate from all texts. Nulls
     in language and source form groups of their own. A null text has no words.
     """
     counted = written(count_words(docs, id_col, text_col, group_cols), "quality-counts")
@@ -164,30 +165,37 @@ def judge_quality(
     sizes = counted.where(~failed).groupBy(*names).count()
     own = F.struct(*[F.coalesce(F.concat(F.lit("="), n), F.lit("")).alias(n) for n in names])
     pooled = F.struct(own[names[0]].alias(names[0]), F.lit("*").alias(names[1]))
-    groups = written(
-        sizes.withColumn("group", F.when(F.col("count") >= MIN_GROUP, own).otherwise(pooled))
-        .withColumn("size", F.sum("count").over(Window.partitionBy("group"))).where(F.col("size") >= MIN_GROUP)
-        .select(own.alias("own"), "group"),
-        "quality-groups",
+    rest = F.struct(F.lit("*").alias(names[0]), F.lit("*").alias(names[1]))
+
+    def large(pool: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(pool)) >= MIN_GROUP
+
+    pools = sizes.withColumn("group", F.when(F.col("count") >= MIN_GROUP, own).otherwise(pooled))
+    pools = written(
+        pools.withColumn("group", F.when(large("group"), F.col("group")).otherwise(rest)).select(own.alias("own"), "group", "count"), "quality-pools",
     )
+    left = pools.where(F.col("group") == rest).agg(F.sum("count")).first()[0]
+    groups = pools.select("own", "group", F.lit(True).alias("judged"))
+    if left and left < MIN_GROUP:  # too few for an estimate of their own: the others' texts shape it too
+        groups = groups.union(pools.where(F.col("group") != rest).select("own", rest.alias("group"), F.lit(False)))
     part = F.pmod(F.xxhash64("id", "word_chars"), F.lit(PARTS)).cast("int").alias("part")
     parts = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     rows = written(
         counted.where(~failed).select("id", "word_chars", own.alias("own"), _statistics().alias("x"), part)
-        .join(parts, ["own", "part"]).select("id", "group", "part", "x"),
+        .join(parts, ["own", "part"]).select("id", "group", "part", "x", "judged"),
         "quality-statistics",
     )
     estimate = written(_first_estimate(rows), "quality-estimate")
     for _ in range(STEPS):
         estimate = written(_core(rows, estimate), "quality-estimate")
 
-    measured = written(_near_estimate(rows, estimate).select("id", "group", "part", _distance().alias("distance")), "quality-distances")
+    measured = written(_near_estimate(rows, estimate).select("id", "group", "part", "judged", _distance().alias("distance")), "quality-distances")
     steps = measured.groupBy("group", _step_of(F.col("distance")).alias("step")).count()
     share = F.sum("count").over(Window.partitionBy("group").orderBy("step")) / F.sum("count").over(Window.partitionBy("group"))
     middle = steps.withColumn("share", share).where("share >= 0.5").groupBy("group").agg(F.min("step").alias("step"))
     usual = F.greatest(F.lit(1.0), (F.pow(2.0, (F.col("step") + 0.5) / 32) - 1) / CHI2_MEDIAN)
     spread = written(middle.select("group", usual.alias("usual")), "quality-spread")
-    far = _near_estimate(measured, spread).select("id", (F.col("distance") / F.col("usual")).alias("distance"))
+    far = _near_estimate(measured.where("judged"), spread).select("id", (F.col("distance") / F.col("usual")).alias("distance"))
     judged = counted.join(far.groupBy("id").agg(F.max("distance").alias("distance")), "id", "left")
     kept = ~failed & (F.coalesce("distance", F.lit(0.0)) <= CHI2_CUTOFF)
     return judged.select(F.col("id").alias(id_col), *COUNTS[:5], failed.alias("base_failed"), "distance", kept.alias("kept"))
