@@ -88,8 +88,9 @@ PRICE_CASES = [
     ({"price": "€75", "salePrice": {"value": 50}}, None, 75.0),
     ({"price": 0, "salePrice": {"value": 50}}, 50.0, 50.0),
     ({"price": "0", "salePrice": {"value": 50}}, 0.0, 0.0),
-    # A scalar memberPrice is read only by the reference rule; the corrected rule reads objects.
-    ({"price": {"originalPrice": "n/a"}, "memberPrice": 40}, 40.0, None),
+    ({"price": {"originalPrice": "n/a"}, "memberPrice": 40}, 40.0, 40.0),
+    ({"price": None, "memberPrice": "€40,50"}, None, 40.5),
+    ({"price": None, "memberPrice": [40]}, None, None),
     ({"price": {"originalPrice": "n/a"}, "memberPrice": {"discountPrice": "€40,50"}}, 40.0, 40.5),
     ({"salePrice": 50}, None, None),
     ({"price": {"originalPrice": "."}, "salePrice": {"value": 9}}, None, 9.0),

@@ -134,25 +134,26 @@ def _token_number_stages(name: str) -> tuple[dict, Column]:
     return stage, value
 
 
+def _object_or_scalar_token(view: JsonView, name: str, keys: tuple[str, ...]) -> JsonValue:
+    """The first truthy of ``keys`` if ``name`` is an object, or ``name`` itself if it is a truthy number or string."""
+    whole, inner = view.get(name), _first_truthy([view.get(name, k) for k in keys])
+    scalar = whole.truthy() & (whole.is_number() | whole.is_string())
+    return JsonValue(
+        F.when(whole.is_object(), inner.v).when(scalar, whole.v), F.when(whole.is_object(), inner.k).when(scalar, whole.k), F.lit(True)
+    )
+
+
 def price_stages(view: JsonView, p: SiteProfile = DEFAULT_PROFILE, out: str = "price") -> list[dict]:
     """List price, else sale price, else member price; both decimal styles read.
 
     Returns projections to apply in order (see ``apply_stages``); the last one
     holds ``out``.
     """
-    pv = view.get("price")
-    in_obj = _first_truthy([view.get("price", k) for k in p.price_keys])
-    tok1 = JsonValue(
-        F.when(pv.is_object(), in_obj.v).when(pv.truthy() & (pv.is_number() | pv.is_string()), pv.v),
-        F.when(pv.is_object(), in_obj.k).when(pv.truthy() & (pv.is_number() | pv.is_string()), pv.k),
-        F.lit(True),
-    )
+    tok1 = _object_or_scalar_token(view, "price", p.price_keys)
     sale = view.get("salePrice")
     sale_tok = _first_truthy([view.get("salePrice", k) for k in p.sale_price_keys])
     tok2 = JsonValue(F.when(sale.is_object(), sale_tok.v), F.when(sale.is_object(), sale_tok.k), F.lit(True))
-    member = view.get("memberPrice")
-    member_tok = _first_truthy([view.get("memberPrice", k) for k in p.member_price_keys])
-    tok3 = JsonValue(F.when(member.is_object(), member_tok.v), F.when(member.is_object(), member_tok.k), F.lit(True))
+    tok3 = _object_or_scalar_token(view, "memberPrice", p.member_price_keys)
     first = {**_token_columns("_p1", tok1), **_token_columns("_p2", tok2), **_token_columns("_p3", tok3)}
     second, values = {}, []
     for name in ("_p1", "_p2", "_p3"):

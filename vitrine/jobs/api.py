@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import api_fields as A
 from vitrine.functions import variant as V
-from vitrine.functions.variant import apply_stages
+from vitrine.functions.urls import absolute_product_url as absolute_url
 from vitrine.operators import elements as E
 from vitrine.operators import paging as P
 from vitrine.plans.snapshots import new_output_dir, write_table
@@ -225,14 +225,20 @@ def deduplicated_catalog(spark: SparkSession, tables_dir: str, profile: SiteProf
     either way. Elements are normalized where they are read, and the partial
     aggregation keeps one record per URL per task before the only shuffle.
     """
+    def build(view):
+        token, *price = A.price_stages(view, profile)
+        named = {"_path": A.url_path(view, profile), "_raw_id": A.raw_id(view, profile), "title": A.title(view, profile), "category": A.category(view)}
+        return [token | named, *price], ["_path", "_raw_id", "title", "category", "price"]
+
     elems = E.catalog_elements(_captures(spark, tables_dir), profile, drop_replays=False)
-    recs = E.normalize_products(elems, profile, keep=("run_id", "captured_at", "capture_id", "pos"))
-    with_url = recs.where(F.col("product_url") != "")
+    # The URL is made from a finished path: its rule reads the path in every branch.
+    with_url = A.apply_rules(elems, build, profile).where("_path != ''").withColumn("product_url", absolute_url(F.col("_path"), profile)).withColumn(
+        "id", A.product_id(F.col("_raw_id"), F.col("product_url"), F.col("title"))
+    )
     first = with_url.groupBy("run_id", "product_url").agg(
-        F.min_by(F.struct("id", "title", "price", "currency", "category"),
-                 F.struct("captured_at", "capture_id", "pos")).alias("r")
+        F.min_by(F.struct("id", "title", "price", "category"), F.struct("captured_at", "capture_id", "pos")).alias("r")
     )
-    return first.select("run_id", "r.id", "r.title", "product_url", "r.price", "r.currency", "r.category")
+    return first.select("run_id", "r.id", "r.title", "product_url", "r.price", F.lit(profile.currency).alias("currency"), "r.category")
 
 
 # DuckDB SQL that states the same result over the raw table, for tests.
@@ -465,7 +471,8 @@ SELECT capture_id, CAST(pos AS INTEGER) AS pos, coalesce(
   CASE WHEN json_type(item, '$.salePrice') = 'OBJECT' THEN
          {_first_truthy_number_sql('item', ('$.salePrice.value', '$.salePrice.amount'))} END,
   CASE WHEN json_type(item, '$.memberPrice') = 'OBJECT' THEN
-         {_first_truthy_number_sql('item', ('$.memberPrice.originalPrice', '$.memberPrice.discountPrice'))} END
+         {_first_truthy_number_sql('item', ('$.memberPrice.originalPrice', '$.memberPrice.discountPrice'))}
+       WHEN {_truthy_sql('item', '$.memberPrice')} THEN {_token_number_sql('item', '$.memberPrice')} END
 ) AS price
 FROM e
 """
