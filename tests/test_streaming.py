@@ -3,17 +3,21 @@
 Captures below are made up for the tests.
 """
 
+import json
 from datetime import datetime
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from vitrine.functions.variant import parse_json
 from vitrine.functions.vectors import l2_normalize
 from vitrine.schemas import TABLES
 from vitrine.streaming.captures import stream_capture_ingest
-from vitrine.streaming.refresh import incremental_refresh
+from vitrine.streaming.refresh import RunLedger, incremental_refresh
 
 URL = "https://shop.example.com/api/storefront/catalog?variables=%7B%7D"
 
@@ -87,13 +91,61 @@ def test_refresh_without_captures_and_after_a_failed_attempt(spark, tables, tmp_
         root = str(tmp_path / f"b{writes}")
         try:
             incremental_refresh(spark, folder, root=root)
-        except OSError:
+        except (OSError, StreamingQueryException):
             pass
         monkeypatch.setattr(api_refresh, "write_table", whole)
         assert incremental_refresh(spark, folder, root=root).collect() == []
     assert set(TABLES) >= set(empty)
 
 
+def catalog_page(cid, run_id, hour, *products):
+    """A catalog call of one short page of category 7; a product is (URL path, title, price)."""
+    url = f"https://shop.example.com/api/storefront/catalog?variables={quote(json.dumps({'categoryId': '7', 'start': '0'}))}"
+    listed = [{"productPageUrl": path, "name": title, "price": price} for path, title, price in products]
+    body = json.dumps({"data": {"category": {"products": listed}}})
+    return (cid, run_id, datetime(2026, 5, 1, hour), url, 200, "application/json", "browser", body)
+
+
+def test_runs_count_in_order_whenever_they_finish_and_wherever_a_refresh_stops(spark, tables, tmp_path, monkeypatch):
+    seeds = ["https://shop.example.com/shop/eu/tops?categoryId=7"]
+    begun = [(i, "api", datetime(2026, 5, 1, 0), None, None, seeds) for i in (1, 2, 3, 4)]
+    ended = [(*r[:3], datetime(2026, 5, 1, 12), *r[4:]) for r in begun]
+    folder = tables(crawl_runs=[ended[0], begun[1], ended[2], begun[3]], api_captures=[], category_nav=[], product_store=[])
+    captures = [
+        catalog_page(1, 1, 9, ("/p/a", "A", 1), ("/p/b", "B", 1)), catalog_page(2, 2, 9, ("/p/a", "A", 2), ("/p/c", "C", 2)),
+        catalog_page(3, 3, 9, ("/p/b", "B", 3), ("/p/c", "", 3)), catalog_page(4, 3, 13, ("/p/a", "late", 9)), catalog_page(5, 4, 9, ("/p/a", "unfinished", 9)),
+    ]
+    write_captures(f"{folder}/api_captures.parquet/part-new.parquet", captures)
+
+    def refresh(root="always"):
+        rows = incremental_refresh(spark, folder, root=str(tmp_path / root)).collect()
+        return sorted((r.product_url[-1], r.title, r.price) for r in rows)
+
+    assert refresh() == [("a", "A", 1.0), ("b", "B", 3.0), ("c", "", 3.0)]
+    manifest = pq.read_table(f"{folder}/crawl_runs.parquet")
+    finished = spark.createDataFrame([ended[1]], TABLES["crawl_runs"]).coalesce(1)
+    finished.write.mode("append").parquet(f"{folder}/crawl_runs.parquet")
+    assert manifest.num_rows == 4
+    after = [("a", "A", 2.0), ("b", "B", 3.0), ("c", "", 3.0)]  # the second run is merged before the third, although it finished later
+    assert refresh() == after == refresh()
+
+    whole = RunLedger.add
+    for merged in (1,):
+        left = [merged]
+
+        def stop(self, *row, left=left):
+            if not left[0]:
+                raise OSError("stopped by the test")
+            left[0] -= 1
+            whole(self, *row)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(RunLedger, "add", stop)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                refresh(f"stopped-{merged}")
+        assert refresh(f"stopped-{merged}") == after
+
+
 def test_json_is_valid_as_a_whole(spark):
     texts = ['{"a":1}', " [1] ", "null", '{"a":1} x', "1,2", "1] x", "1} x", "", None, "{", '1,"w":2']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json(F.col("t")).isNotNull()).collect()

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import json
 import time
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import vectors as VEC
 from vitrine.operators import embed as EMB
 from vitrine.operators import images as IMG
 from vitrine.operators import store as S
-from vitrine.plans.snapshots import new_output_dir, snapshot_path, write_table
+from vitrine.plans.product_store import ProductStore
+from vitrine.plans.snapshots import new_output_dir, write_table
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 from vitrine.sources.tables import read_table
 
@@ -29,20 +29,22 @@ def write_report(spark: SparkSession, path: str, report: dict) -> None:
 
 def merge_batch(spark: SparkSession, store: DataFrame, batch: DataFrame, ts: Column,
                 out_root: str | None = None, p: SiteProfile = DEFAULT_PROFILE, order_col: str = "ord") -> DataFrame:
-    """Reject keyless rows, merge the rest into ``store`` and write the result as a new snapshot.
+    """Reject keyless rows and merge the rest into the product table under ``out_root``.
 
-    Writes ``rejects`` (with a reason), the snapshot and a report with the number
-    of incoming rows saved; returns the merged table read back from the snapshot.
+    Where that folder holds no table yet, one is made from ``store``. Writes
+    ``rejects`` (with a reason) and a report of the incoming and saved rows;
+    returns the table afterwards.
     """
     root = out_root or new_output_dir(spark, "product_store")
-    keyed = batch.where(S.has_key(batch))
-    rejects = batch.where(~S.has_key(batch)).withColumn("reason", F.lit("empty_key"))
-    rejects.write.mode("overwrite").parquet(root + "/rejects")
-    merged = S.upsert(store, keyed, ts, p, order_col)
-    label = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-    written = write_table(merged, snapshot_path(root, label))
-    write_report(spark, root + f"/report-{label}", {"incoming": batch.count(), "saved": keyed.count()})
-    return written
+    label = f"{time.time_ns():020d}"
+    rejected, saved = Observation(), Observation()
+    batch.where(~S.has_key(batch)).withColumn("reason", F.lit("empty_key")).observe(rejected, F.count("*").alias("n")) \
+        .write.parquet(f"{root}/rejects/batch={label}")
+    keyed = batch.where(S.has_key(batch)).observe(saved, F.count("*").alias("n"))
+    table = ProductStore.open(spark, root, store, p=p)
+    done = table.merge(keyed, ts, order_col)
+    write_report(spark, f"{root}/report-{label}", done | {"incoming": saved.get["n"] + rejected.get["n"], "saved": saved.get["n"]})
+    return table.read()
 
 
 def upsert_products(spark: SparkSession, store: DataFrame, batch: DataFrame, ts: Column,

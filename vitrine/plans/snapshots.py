@@ -34,21 +34,19 @@ def snapshot_path(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/snapshot={label}"
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Newest complete snapshot folder under ``root`` (local or Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
+def snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Labels of the complete snapshots under ``root``, oldest first (local or Hadoop file system)."""
+    if not path_exists(spark, root):
+        return []
+    labels = [name.removeprefix("snapshot=") for name in subfolders(spark, root) if name.startswith("snapshot=")]
+    return [label for label in labels if path_exists(spark, snapshot_path(root, label) + "/_SUCCESS")]
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    if not done:
-        return None
-    return f"{root.rstrip('/')}/{sorted(done)[-1]}"
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
