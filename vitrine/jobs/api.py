@@ -10,6 +10,7 @@ from vitrine.functions import variant as V
 from vitrine.functions.urls import absolute_product_url as absolute_url
 from vitrine.operators import elements as E
 from vitrine.operators import paging as P
+from vitrine.operators.row_places import one_row_each
 from vitrine.plans.snapshots import new_output_dir, write_table
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 from vitrine.sources.tables import read_table
@@ -61,10 +62,9 @@ def filter_api_captures(spark: SparkSession, tables_dir: str,
     caps = _captures(spark, tables_dir).where(F.col("request_url").contains(profile.catalog_path))
     ok200 = F.col("status") == 200
     is_json = V.parse_json(F.col("body")).isNotNull()
-    kept = caps.where(~ok200 | is_json).select(
+    return E.distinct_captures(caps).where(~ok200 | is_json).select(
         "capture_id", "run_id", "status", F.when(ok200, F.col("body")).alias("body")
     )
-    return E.distinct_captures(kept)
 
 
 def _element_urls(spark: SparkSession, tables_dir: str, p: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -183,8 +183,8 @@ def api_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_captures_to_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each captured catalog page with its chosen call: the latest 200, else the latest call."""
-    facts = P.call_facts(_captures(spark, tables_dir), with_body=True)
-    pages = P.choose_page_calls(facts, with_body=True)
+    calls = E.with_page_keys(_captures(spark, tables_dir).where(E.catalog_call_filter(F.col("request_url"))))
+    pages = one_row_each(calls, P.PAGE_KEY, P.choice_order(), attempts=F.count_distinct("capture_id"))
     return pages.select(
         *P.PAGE_KEY, "capture_id", "status",
         F.when(F.col("status") == 200, F.col("body")).alias("body"), "attempts",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import html_fields as H
 from vitrine.functions.variant import apply_stages
 from vitrine.operators import pages as PG
+from vitrine.operators.row_places import one_row_each
 from vitrine.plans.snapshots import new_output_dir, write_table
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 from vitrine.sources.tables import read_table
@@ -280,7 +281,7 @@ def html_capture_ingest_frame(captures: DataFrame, profile: SiteProfile = DEFAUL
 
     A bot check is a redirect to another path or a page naming a challenge.
     """
-    pages = captures.dropDuplicates(["page_id"])
+    pages = one_row_each(captures, ("page_id",))
     low = F.lower(F.col("html"))
     blocked = _path_of(F.col("final_url")) != _path_of(F.col("url"))
     for w in profile.ingest_block_words:

@@ -127,31 +127,33 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.unionByName(html)
 
 
+def _clean_rows(flagged: DataFrame, job: str, columns: list[str]) -> DataFrame:
+    """Write every row once, in a folder per outcome and run, and return the clean ones.
+
+    ``reason`` says why a row is no good; folders of other outcomes than ``clean`` are
+    the quarantine.
+    """
+    sorted_out = flagged.withColumn("outcome", F.coalesce("reason", F.lit("clean"))).drop("reason")
+    written = write_table(sorted_out, new_output_dir(flagged.sparkSession, job), partition_by=("outcome", "run_id"))
+    return written.where("outcome = 'clean'").select(*columns)
+
+
 def capture_ingest(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Clean catalog captures (one per capture_id, partitioned by run) and a quarantine with reasons."""
-    caps = read_table(spark, tables_dir, "api_captures").dropDuplicates(["capture_id"])
     reason = (
         F.when(~E.is_catalog_call(F.col("request_url"), profile), F.lit("not_catalog"))
         .when(F.col("status") != 200, F.lit("bad_status"))
         .when(V.parse_json(F.col("body")).isNull(), F.lit("bad_json"))
     )
-    flagged = caps.withColumn("reason", reason)
-    out = new_output_dir(spark, "capture_ingest")
-    flagged.where(F.col("reason").isNotNull()).write.partitionBy("run_id").parquet(out + "/quarantine")
-    clean = E.with_page_keys(flagged.where(F.col("reason").isNull())).select(
-        "capture_id", "run_id", "captured_at", "category_id", "start", "body"
-    )
-    return write_table(clean, out + "/clean", partition_by=("run_id",))
+    flagged = E.with_page_keys(E.distinct_captures(read_table(spark, tables_dir, "api_captures")).withColumn("reason", reason))
+    return _clean_rows(flagged, "capture_ingest", ["capture_id", "run_id", "captured_at", "category_id", "start", "body"])
 
 
 def html_capture_ingest(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Clean fetched pages (one per page_id, partitioned by run) and a quarantine of
     failed, empty and bot-check pages."""
     flagged = html_capture_ingest_frame(read_table(spark, tables_dir, "html_captures"), profile)
-    out = new_output_dir(spark, "html_capture_ingest")
-    flagged.where(F.col("reason").isNotNull()).write.partitionBy("run_id").parquet(out + "/quarantine")
-    clean = flagged.where(F.col("reason").isNull()).select("page_id", "run_id", "captured_at", "url", "page_kind", "html")
-    return write_table(clean, out + "/clean", partition_by=("run_id",))
+    return _clean_rows(flagged, "html_capture_ingest", ["page_id", "run_id", "captured_at", "url", "page_kind", "html"])
 
 
 def _nonempty_array_sql(path: str) -> str:

@@ -14,12 +14,13 @@ from vitrine.functions import api_fields as A
 from vitrine.functions import variant as V
 from vitrine.functions.variant import apply_stages
 from vitrine.functions.urls import first_query_value
+from vitrine.operators.row_places import one_row_each
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 
 
 def distinct_captures(captures: DataFrame, key: str = "capture_id") -> DataFrame:
     """Drop replayed calls. Replays are whole-row copies, so any copy may stay."""
-    return captures.dropDuplicates([key])
+    return one_row_each(captures, (key,))
 
 
 def is_catalog_call(request_url: Column, p: SiteProfile = DEFAULT_PROFILE) -> Column:
@@ -69,10 +70,9 @@ def catalog_elements(captures: DataFrame, p: SiteProfile = DEFAULT_PROFILE,
     ``objects_only`` elements that are not JSON objects are dropped but keep
     their numbering.
 
-    Dropping replays shuffles whole response bodies on ``capture_id``. A caller
-    whose own grouping already collapses identical rows (a first-per-key pick
-    ordered by capture_id and pos) passes ``drop_replays=False`` and saves that
-    shuffle.
+    Dropping replays costs a pass over the capture ids. A caller whose own
+    grouping already collapses identical rows (a first-per-key pick ordered by
+    capture_id and pos) passes ``drop_replays=False`` and saves that pass.
     """
     catalog = captures.where(catalog_call_filter(F.col("request_url"), p) & (F.col("status") == 200))
     calls = catalog.select("capture_id", "run_id", "captured_at", "request_url", "body", *keep)
