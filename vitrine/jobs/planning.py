@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
 from vitrine.operators import pages as PG
+from vitrine.operators import paging as P
 from vitrine.operators import planning as PL
 from vitrine.profile import DEFAULT_PROFILE, SiteProfile
 from vitrine.sources.tables import read_table
@@ -19,6 +20,18 @@ def resolve_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.resolve_seeds(seeds, nav)
 
 
+def recrawl_plan(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Categories that an API run was to read but didn't finish, with the offset to go on from and why."""
+    runs = read_table(spark, tables_dir, "crawl_runs").where(F.col("mode") == "api")
+    seeds = runs.select("run_id", F.explode("seed_urls").alias("seed_url")).distinct()
+    units = PL.resolve_seeds(seeds, read_table(spark, tables_dir, "category_nav"), of="run_id").select("run_id", "category_id").distinct()
+    planned = units.join(runs.select("run_id", "max_pages"), "run_id").select(
+        "run_id", "category_id", F.explode(PL.offsets(F.col("max_pages"), profile)).alias("start")
+    )
+    pages = P.choose_page_calls(P.call_facts(read_table(spark, tables_dir, "api_captures"), profile))
+    return P.scan_gaps(planned, pages, profile)
+
+
 def plan_api_requests(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The catalog request URL for every discovered subcategory and page offset."""
     nav = read_table(spark, tables_dir, "category_nav").select(
