@@ -4,16 +4,19 @@ The encoding of a text is the only sequence of pieces in which every neighbourin
 pair is the encoding of its own text. That makes encoding a search for a path, which
 can be cut anywhere: a chunk is summed up by a matrix that says which piece across its
 start can lead to which piece across its end, with weight 0 for a possible path and
-minus infinity otherwise. Matrices of successive chunks combine by the max-plus product.
+minus infinity otherwise. Matrices of neighbouring chunks combine by the max-plus product,
+pair by pair until one is left; the piece across each cut is then found on the way back.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ from pyspark.sql import types as T
 from vitrine.llm.tables import read_corpus_table, written
 
 CHUNK_CHARS = 32_768
-MOST_WORDS = 400_000
+# Entries of each cache of a Python worker, at about 250 bytes each: 40 MB for words, 20 MB for pairs.
+MOST_WORDS, MOST_PAIRS = 80_000, 80_000
 # Merging takes time with the square of a word's length, the search for a path in proportion to it.
 SHORT_WORD = 48
 BLANK = "▁"
@@ -47,7 +51,8 @@ class PieceModel:
         for value, i in enumerate(self.bytes):
             self.text[i] = bytes([value])
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.ids = {p: i for p, i in self.ids.items() if self.merged(p) == [p]}  # others never come out of merging
         if any(BLANK in p.lstrip(BLANK) or "\n" in p or "\t" in p for p in self.ids):
             raise ValueError("pieces that go on after a blank or hold line ends or tabs are not supported")
@@ -75,7 +80,7 @@ class PieceModel:
             return True
         found = self.pairs.get((left, right))
         if found is None:
-            if len(self.pairs) > 2_000_000:
+            if len(self.pairs) >= MOST_PAIRS:
                 self.pairs.clear()
             found = self.pairs[left, right] = self.merged(left + right) == [left, right]
         return found
@@ -132,21 +137,32 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encode_words(model: PieceModel, text: str) -> list[int]:
-    """Ids of a prepared text that starts with a blank; each distinct word is searched once."""
-    ids: list[int] = []
-    known = model.words
-    for part in _PART.findall(text):
-        found = known.get(part)
-        if found is None:
-            if len(known) > MOST_WORDS:
-                known.clear()
-            found = known[part] = model.word(part)
-        ids += found
-    return ids
+def encode_words(model: PieceModel, text: str) -> bytes:
+    """Ids of a prepared text that starts with a blank; each distinct word is searched once while it is remembered."""
+    parts = _PART.findall(text)
+    found = list(map(model.words.get, parts))
+    if None in found:
+        for at, ids in enumerate(found):
+            if ids is None:
+                part = parts[at]
+                found[at] = model.words[part] = model.older_words.get(part) or packed(model.word(part))
+                if len(model.words) >= MOST_WORDS:
+                    model.older_words, model.words = model.words, {}
+    return b"".join(found)
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit numbers, which take a tenth of the room of a list."""
+    return array("i", ids).tobytes()
+
+
+def id_lists(texts: list[bytes]) -> pa.ListArray:
+    """Packed ids of each text as an Arrow column."""
+    ends = np.cumsum([0, *map(len, texts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
 
 
-def encode_short(model: PieceModel, text: str) -> list[int]:
+def encode_short(model: PieceModel, text: str) -> bytes:
     return encode_words(model, prepared(text))
 
 
@@ -209,18 +225,39 @@ def _leaving(model: PieceModel, text: str, start: int, end: int, entries: list[S
     ]
 
 
-def path_states(matrices: list[list[tuple[State, State]]]) -> list[State]:
-    """The piece across each cut on the one path through all chunks, which ends where the text does."""
-    reached = [{(0, "")}]
-    for matrix in matrices:
-        reached.append({after for before, after in matrix if before in reached[-1]})
-    states = [next(state for state in reached[-1] if state[0] == 0)]
-    for matrix, possible in zip(reversed(matrices), reversed(reached[:-1]), strict=True):
-        states.append(next(before for before, after in matrix if after == states[-1] and before in possible))
-    return states[::-1]
+Matrix = list[tuple[State, State]]
+
 
+def product(left: Matrix, right: Matrix) -> Matrix:
+    """The matrix of two neighbouring chunks together."""
+    onward: dict[State, set[State]] = {}
+    for middle, after in right:
+        onward.setdefault(middle, set()).add(after)
+    reached: dict[State, set[State]] = {}
+    for before, middle in left:
+        reached.setdefault(before, set()).update(onward.get(middle, ()))
+    return [(before, after) for before, found in reached.items() for after in found]
 
-def trace(model: PieceModel, text: str, start: int, end: int, entry: State, leave: State) -> list[int]:
+
+def path_states(matrices: list[Matrix]) -> list[State]:
+    """The piece across each cut on the one path through all chunks, which ends where the text does."""
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        parts = levels[-1]
+        levels.append([product(*parts[i : i + 2]) if i + 1 < len(parts) else parts[i] for i in range(0, len(parts), 2)])
+    states = [(0, ""), next(after for before, after in levels[-1][0] if before == (0, "") and after[0] == 0)]
+    for parts in levels[-2::-1]:
+        cuts = states[:1]
+        for i, leave in enumerate(states[1:]):
+            if 2 * i + 1 < len(parts):
+                ways_out = {middle for middle, after in parts[2 * i + 1] if after == leave}
+                cuts.append(next(middle for before, middle in parts[2 * i] if before == states[i] and middle in ways_out))
+            cuts.append(leave)
+        states = cuts
+    return states
+
+
+def trace(model: PieceModel, text: str, start: int, end: int, entry: State, leave: State) -> bytes:
     """Ids of a chunk between the pieces across its start and its end; the latter belongs to it."""
     words = word_starts(text, start, end)
     if words:
@@ -232,7 +269,7 @@ def trace(model: PieceModel, text: str, start: int, end: int, entry: State, leav
     while (at, piece) != entry:
         pieces.append(piece)
         at, piece = at - len(piece), places[at][piece][0]
-    return model.numbered(pieces[::-1])
+    return packed(model.numbered(pieces[::-1]))
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -241,8 +278,9 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     Texts longer than ``chunk_chars`` are cut into chunks that are encoded in
     tasks of their own: each chunk yields its matrix, the matrices of a text are
     combined in order, and each chunk is then traced back between the pieces found
-    across its ends. Null and empty texts have no ids. Ids of documents must be
-    distinct where texts are that long. Other columns are left out.
+    across its ends. A text's matrices meet in one row, which is shorter than the
+    text. Null and empty texts have no ids. Rows that repeat an id are encoded each
+    for itself. Other columns are left out.
     """
     narrow = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
@@ -252,8 +290,8 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            ids = [encode_short(model, text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+            ids = id_lists([encode_short(model, text or "") for text in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
 
     brief = narrow.where(~is_long).mapInArrow(short, T.StructType([key, ids_type]))
 
@@ -261,8 +299,10 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     margin = 64
     whole = F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)).alias("text")
     cuts = F.posexplode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))).alias("chunk", "start")
+    row = F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id")  # fixed as soon as the chunks are written
+    long_texts = narrow.where(is_long).select(row, whole)
     chunks = written(
-        narrow.where(is_long).select("id", whole).select("id", "text", cuts).select(
+        long_texts.select("id", "text", cuts).select(
             "id", "chunk", F.least("start", F.lit(margin)).alias("from"), F.least(F.lit(chunk_chars), F.length("text") - F.col("start")).alias("size"),
             F.expr(f"substring(text, greatest(start - {margin}, 0) + 1, least(start, {margin}) + {chunk_chars + margin})").alias("text"),
         ).repartition("id", "chunk"), "sentencepiece-chunks",
@@ -296,15 +336,15 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 trace(model, r["text"], r["from"], r["from"] + r["size"], tuple(r["entry"].values()), tuple(r["leave"].values()))
                 for r in batch.to_pylist()
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32()))], names=["id", "chunk", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), id_lists(ids)], names=["id", "chunk", "ids"])
 
-    id_type = key.dataType.simpleString()
+    id_type = long_texts.schema["id"].dataType.simpleString()
     matrices = chunks.mapInArrow(sum_up, f"id {id_type}, chunk int, matrix array<struct<a:{state},b:{state}>>")
     paths = matrices.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("chunk", "matrix"))).alias("chunks")).mapInArrow(
         connect, f"id {id_type}, chunk int, entry {state}, leave {state}")
     traced = chunks.join(paths, ["id", "chunk"]).mapInArrow(trace_back, f"id {id_type}, chunk int, ids array<int>")
     joined = traced.groupBy("id").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
-    return brief.union(joined).withColumnRenamed("id", id_col)
+    return brief.union(joined.select("id.id", "ids")).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
