@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from vitrine.llm.tables import read_corpus_table
 
-MAX_WORD_CHARS = 100
+# Longer parts of a text seldom return, so their counts are not kept.
+MOST_KEPT_CHARS = 100
 
 
 class PieceCounter:
@@ -78,13 +79,13 @@ _WORD = re.compile(r"[^\W_]+|[^\w\s]|_")
 
 def count_tokens(
     docs: DataFrame, vocabulary: Callable[[], tuple[list[str], list[str]]], id_col: str = "doc_id", text_col: str = "text",
-    max_word_chars: int = MAX_WORD_CHARS, most_words: int = 500_000,
+    max_word_chars: int | None = None, most_words: int = 500_000,
 ) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_tokens`` and ``n_unknown``.
 
     ``vocabulary`` returns the pieces that begin words and those that go on with
-    them. A word that can't be built from them, or is longer than
-    ``max_word_chars``, is one unknown token. Each distinct word is counted once,
+    them. A word that can't be built from them is one unknown token, and so is one
+    longer than ``max_word_chars``, if that is given. Each distinct word is counted once,
     until the store of counts is full and starts afresh. Null and empty texts have
     no words. Other columns are left out.
     """
@@ -96,12 +97,14 @@ def count_tokens(
         known: dict[str, tuple[int, int, int]] = {}
 
         def count(part: str) -> tuple[int, int, int]:
-            found = [pieces(w) if len(w) <= max_word_chars else None for w in _WORD.findall(part)]
+            found = [None if max_word_chars and len(w) > max_word_chars else pieces(w) for w in _WORD.findall(part)]
             unknown = found.count(None)
-            if len(known) >= most_words:
-                known.clear()
-            known[part] = len(found), sum(filter(None, found)) + unknown, unknown
-            return known[part]
+            counts = len(found), sum(filter(None, found)) + unknown, unknown
+            if len(part) <= MOST_KEPT_CHARS:
+                if len(known) >= most_words:
+                    known.clear()
+                known[part] = counts
+            return counts
 
         for batch in batches:
             rows = []
