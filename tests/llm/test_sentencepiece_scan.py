@@ -30,7 +30,7 @@ def in_chunks(text, size):
 @given(TEXTS, st.integers(1, 12))
 def test_ids_equal_the_library_whole_and_in_chunks(text, size):
     expected = LIBRARY.encode(text)
-    assert unpacked(encode_short(MODEL, text)) == expected
+    assert unpacked(encode_short(MODEL, [text])[0]) == expected
     if text:
         assert in_chunks(text, size) == expected
 
@@ -46,8 +46,8 @@ def test_few_words_are_remembered(monkeypatch):
     monkeypatch.setattr(sentencepiece_scan, "MOST_WORDS", 5)
     monkeypatch.setattr(sentencepiece_scan, "MOST_PAIRS", 5)
     model, text = PieceModel(FILE), " ".join(f"word{i % 9} {'x' * (i % 60)}" for i in range(200))
-    assert unpacked(encode_short(model, text)) == LIBRARY.encode(text)
-    assert len(model.words) <= 5 and len(model.older_words) <= 5 and len(model.pairs) <= 5
+    assert unpacked(encode_short(model, [text])[0]) == LIBRARY.encode(text)
+    assert not model.words and len(model.pairs) <= 5
 
 
 def test_texts_read_back(spark, data_root):

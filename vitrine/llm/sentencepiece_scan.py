@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from vitrine.llm.tables import read_corpus_table, written
 
 CHUNK_CHARS = 32_768
-# Entries of each cache of a Python worker, at about 250 bytes each: 40 MB for words, 20 MB for pairs.
-MOST_WORDS, MOST_PAIRS = 80_000, 80_000
+# Entries of each cache of a Python worker, at about 250 bytes each: 80 MB for words, 20 MB for pairs.
+MOST_WORDS, MOST_PAIRS = 160_000, 80_000
+TEXTS_TOGETHER = 256
 # Merging takes time with the square of a word's length, the search for a path in proportion to it.
 SHORT_WORD = 48
 BLANK = "▁"
@@ -40,6 +41,7 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
+        self.library = model
         ids = range(model.vocab_size())
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in ids if i not in special}
@@ -137,18 +139,21 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def encode_words(model: PieceModel, text: str) -> bytes:
-    """Ids of a prepared text that starts with a blank; each distinct word is searched once while it is remembered."""
-    parts = _PART.findall(text)
-    found = list(map(model.words.get, parts))
-    if None in found:
-        for at, ids in enumerate(found):
-            if ids is None:
-                part = parts[at]
-                found[at] = model.words[part] = model.older_words.get(part) or packed(model.word(part))
-                if len(model.words) >= MOST_WORDS:
-                    model.older_words, model.words = model.words, {}
-    return b"".join(found)
+def encode_words(model: PieceModel, texts: list[str]) -> list[bytes]:
+    """Ids of each of these prepared texts, which start where words do; words are looked up or searched together."""
+    parts = [_PART.findall(text) for text in texts]
+    new = {part: model.older_words.get(part) for part in set().union(*parts) if part not in model.words}
+    # The library starts every text with a blank, as most words here do, and is quick with many words at once.
+    unknown = [part for part, ids in new.items() if ids is None and part[0] == BLANK != part and "\0" not in part]
+    if unknown:
+        ids = model.library.encode([part[1:].replace(BLANK, " ") for part in unknown], num_threads=1)
+        new |= zip(unknown, map(packed, ids), strict=True)
+    new |= {part: packed(model.word(part)) for part, ids in new.items() if ids is None}
+    model.words |= new
+    out = [b"".join(map(model.words.__getitem__, found)) for found in parts]
+    if len(model.words) > MOST_WORDS:
+        model.older_words, model.words = model.words, {}
+    return out
 
 
 def packed(ids: list[int]) -> bytes:
@@ -162,8 +167,10 @@ def id_lists(texts: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
 
 
-def encode_short(model: PieceModel, text: str) -> bytes:
-    return encode_words(model, prepared(text))
+def encode_short(model: PieceModel, texts: list[str | None]) -> list[bytes]:
+    """Ids of each text, packed; some hundred texts are taken at a time."""
+    groups = (texts[at : at + TEXTS_TOGETHER] for at in range(0, len(texts), TEXTS_TOGETHER))
+    return [ids for group in groups for ids in encode_words(model, [prepared(text or "") for text in group])]
 
 
 def word_starts(text: str, start: int, end: int) -> tuple[int, int] | None:
@@ -263,7 +270,7 @@ def trace(model: PieceModel, text: str, start: int, end: int, entry: State, leav
     if words:
         (_, last), = _leaving(model, text, start, words[0], [entry])
         head = trace(model, text, start, words[0], entry, last)
-        return head + encode_words(model, text[words[0] : words[1]]) + trace(model, text, words[1], end, (0, ""), leave)
+        return head + encode_words(model, [text[words[0] : words[1]]])[0] + trace(model, text, words[1], end, (0, ""), leave)
     places = reach(model, text, start, end, [entry])
     at, piece, pieces = end - start + leave[0], leave[1], []
     while (at, piece) != entry:
@@ -290,7 +297,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            ids = id_lists([encode_short(model, text or "") for text in batch.column(1).to_pylist()])
+            ids = id_lists(encode_short(model, batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
 
     brief = narrow.where(~is_long).mapInArrow(short, T.StructType([key, ids_type]))
@@ -354,7 +361,10 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = piece_model(model_file).text
         for batch in batches:
-            whole = [b"".join(map(text.__getitem__, ids or ())).removeprefix(b" ").decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
+            column = batch.column(1)
+            ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+            # One text's ids at a time: as Python numbers they take ten times the room.
+            whole = [b"".join(map(text.__getitem__, ids[a:b].tolist())).removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(whole, pa.string())], names=[id_col, "ids", "text"])
 
     return narrow.mapInArrow(run, T.StructType([*narrow.schema.fields, T.StructField("text", T.StringType())]))
