@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from vitrine.llm.tables import read_corpus_table, written
 
 CHUNK_CHARS = 32_768
-# Entries of each cache of a Python worker, at about 250 bytes each: 80 MB for words, 20 MB for pairs.
-MOST_WORDS, MOST_PAIRS = 160_000, 80_000
+# Entries of each cache of a Python worker, at about 250 bytes each: 40 MB for words, 20 MB for pairs.
+MOST_WORDS, MOST_PAIRS = 80_000, 80_000
+# Texts that are encoded or decoded together.
 TEXTS_TOGETHER = 256
 # Merging takes time with the square of a word's length, the search for a path in proportion to it.
 SHORT_WORD = 48
@@ -167,6 +168,11 @@ def id_lists(texts: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bound what a worker holds at a time."""
+    return (batch.slice(at, TEXTS_TOGETHER) for batch in batches for at in range(0, batch.num_rows, TEXTS_TOGETHER))
+
+
 def encode_short(model: PieceModel, texts: list[str | None]) -> list[bytes]:
     """Ids of each text, packed; some hundred texts are taken at a time."""
     groups = (texts[at : at + TEXTS_TOGETHER] for at in range(0, len(texts), TEXTS_TOGETHER))
@@ -296,7 +302,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = id_lists(encode_short(model, batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
 
@@ -360,7 +366,7 @@ def decode_ids(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = piece_model(model_file).text
-        for batch in batches:
+        for batch in in_parts(batches):
             column = batch.column(1)
             ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
             # One text's ids at a time: as Python numbers they take ten times the room.
