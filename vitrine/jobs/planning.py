@@ -67,40 +67,40 @@ def _section_link(href, compat: bool):
     return href.rlike(r"(^|/)mens([/?#-]|$)")
 
 
+def _category_links(spark: SparkSession, tables_dir: str, profile: SiteProfile, selectors: tuple[str, ...]) -> DataFrame:
+    """Links that ``selectors`` find, with the id in the query, the link's own data or the nearest element around it."""
+    pages = PG.read_pages(read_table(spark, tables_dir, "html_captures"), profile, ("nav",), ok_only=True)
+    found = pages.select("page_id", F.col("url").alias("page_url"), F.posexplode("f.nav_links").alias("pos", "l")).where(F.col("l.selector").isin(*selectors))
+    ids = [U.category_id_from_url(F.col("l.href")), *[F.nullif(f"l.{c}", F.lit("")) for c in ("data_category_id", "data_id", "ancestor_category_id")]]
+    return found.select(
+        "page_id", "page_url", F.col("pos").cast("int").alias("pos"), "l.selector", "l.href", "l.text", F.coalesce(*ids).alias("category_id")
+    )
+
+
 def extract_category_nav(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Navigation links of pages with selector, href, text and category id; plus a flag for
     gender section links."""
-    pages = PG.read_pages(read_table(spark, tables_dir, "html_captures"), profile, ("nav",), ok_only=True)
-    links = pages.select("page_id", "url", F.posexplode(F.col("f.nav_links")).alias("pos", "l"))
-    href = F.col("l.href")
-    return links.select(
-        "page_id", F.col("pos").cast("int").alias("pos"), F.col("l.selector").alias("selector"),
-        href.alias("href"), F.col("l.text").alias("text"),
-        F.coalesce(U.category_id_from_url(href), F.col("l.data_category_id"), F.col("l.data_id")).alias("category_id"),
-        F.coalesce(_section_link(href, profile.compat), F.lit(False)).alias("section_link"),
-    )
+    section = F.coalesce(_section_link(F.col("href"), profile.compat), F.lit(False))
+    return _category_links(spark, tables_dir, profile, profile.nav_selectors).drop("page_url").withColumn("section_link", section)
 
 
 def discover_subcategories(spark: SparkSession, tables_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Subcategory links on category pages: first occurrence per link, with id and name.
+    """Subcategory links anywhere on captured pages: first occurrence per link, with id and name.
 
-    Keeps links with a categoryId or a path segment starting with mens- or
-    womens-; drops product links and links with a run of eight or more digits.
-    The id comes from the query, the link's data attributes, an ancestor's
-    data-category-id, the slug map (for /mens- links), else ''.
+    Keeps links with a category id in the query and those with a path segment that
+    starts with mens- or womens-; drops product links and links with a run of eight
+    or more digits. The id comes from the query, the link's data attributes, the
+    nearest element around it with a data-category-id, the slug map (for /mens-
+    links), else ''.
     """
-    nav = extract_category_nav(spark, tables_dir, profile).where(F.col("href").isNotNull())
-    pages = read_table(spark, tables_dir, "html_captures").select("page_id", "url").dropDuplicates(["page_id"])
-    links = nav.join(pages, "page_id").withColumn("link", U.canonical_url(F.col("url"), F.col("href")))
     href = F.col("href")
-    keep = (
-        ~href.contains("/p/") & ~href.rlike(r"[0-9]{8,}")
-        & (href.contains("categoryId=") | href.rlike(r"(^|/)(mens|womens)-"))
-    )
-    sel_pos = F.array_position(F.array(*[F.lit(s) for s in profile.nav_selectors]), F.col("selector"))
-    first = links.where(keep).groupBy("href").agg(
-        F.min_by(F.struct("page_id", "link", "text", "category_id", "selector"), F.struct(sel_pos, "page_id", "pos")).alias("f")
-    ).select("href", "f.*")
+    section = href.rlike(r"/(mens|womens)-[^/]")
+    keep = ~href.contains("/p/") & ~href.rlike(r"[0-9]{8,}") & (section | (href.contains("categoryId=") & F.col("category_id").isNotNull()))
+    links = _category_links(spark, tables_dir, profile, profile.subcategory_selectors).where(keep)
+    sel_pos = F.array_position(F.array(*[F.lit(s) for s in profile.subcategory_selectors]), F.col("selector"))
+    first = links.groupBy("href").agg(
+        F.min_by(F.struct("page_id", "page_url", "text", "category_id", "selector"), F.struct(sel_pos, "page_id", "pos")).alias("f")
+    ).select("href", "f.*").withColumn("link", U.canonical_url(F.col("page_url"), href))
     slugs = read_table(spark, tables_dir, "category_slugs")
     resolved = PL.resolve_category_ids(first, slugs, url_col="href")
     name = F.coalesce(F.nullif(F.col("text"), F.lit("")), PL.last_segment(F.col("href")))

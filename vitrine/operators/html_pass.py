@@ -39,13 +39,18 @@ SKIPPED_TEXT = frozenset(("script", "style", "template"))
 
 
 class _Tree(HTMLParser):
-    """Flat element list: tag, attrs, parent, text-node range."""
+    """Flat element list: tag, attrs, parent, text-node range.
+
+    Elements are numbered as they open. ``end`` is the number that the next element
+    gets when one closes, so those inside element i are i + 1 to end[i] - 1.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags: list[str] = []
         self.attrs: list[dict] = []
         self.parent: list[int] = []
+        self.end: list[int] = []
         self.text_start: list[int] = []
         self.text_end: list[int] = []
         self.texts: list[str] = []
@@ -62,24 +67,28 @@ class _Tree(HTMLParser):
         self.parent.append(self.stack[-1] if self.stack else -1)
         self.text_start.append(len(self.texts))
         self.text_end.append(-1)
+        self.end.append(-1)
         return idx
 
+    def _shut(self, idx):
+        self.text_end[idx] = len(self.texts)
+        self.end[idx] = len(self.tags)
+
     def handle_starttag(self, tag, attrs):
         idx = self._open(tag, attrs)
         if tag in VOID_TAGS:
-            self.text_end[idx] = len(self.texts)
+            self._shut(idx)
         else:
             self.stack.append(idx)
 
     def handle_startendtag(self, tag, attrs):
-        idx = self._open(tag, attrs)
-        self.text_end[idx] = len(self.texts)
+        self._shut(self._open(tag, attrs))
 
     def handle_endtag(self, tag):
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.tags[self.stack[pos]] == tag:
                 for idx in self.stack[pos:]:
-                    self.text_end[idx] = len(self.texts)
+                    self._shut(idx)
                 del self.stack[pos:]
                 return
 
@@ -91,7 +100,7 @@ class _Tree(HTMLParser):
     def finish(self):
         self.close()
         for idx in self.stack:
-            self.text_end[idx] = len(self.texts)
+            self._shut(idx)
         self.stack = []
         return self
 
@@ -233,20 +242,12 @@ def _chain_ok(tree: _Tree, idx: int, chain: list) -> bool:
 
 def select(tree: _Tree, parsed: list[list[tuple]], within: int | None = None) -> list[int]:
     """Indexes of matching elements in document order (descendants of ``within`` only)."""
-    if within is None:
-        candidates = range(len(tree.tags))
-    else:
-        candidates = [i for i in range(within + 1, len(tree.tags)) if _is_descendant(tree, i, within)]
+    candidates = range(len(tree.tags)) if within is None else range(within + 1, tree.end[within])
     return [i for i in candidates if any(_chain_ok(tree, i, chain) for chain in parsed)]
 
 
-def _is_descendant(tree: _Tree, idx: int, ancestor: int) -> bool:
-    node = tree.parent[idx]
-    while node >= 0:
-        if node == ancestor:
-            return True
-        node = tree.parent[node]
-    return False
+def _links_inside(tree: _Tree, idx: int) -> list[int]:
+    return [j for j in range(idx + 1, tree.end[idx]) if tree.tags[j] == "a"]
 
 
 # ---- the per-page feature struct ---------------------------------------------------
@@ -320,7 +321,7 @@ class PageReader:
         self.image_sel = [parse_selector(s) for s in profile.image_selectors]
         self.size_sel = [parse_selector(s) for s in profile.size_selectors]
         self.cover_sel = [parse_selector(s) for s in profile.coverage_selectors]
-        self.nav_sel = [(s, parse_selector(s)) for s in profile.nav_selectors]
+        self.nav_sel = [(s, parse_selector(s)) for s in dict.fromkeys((*profile.nav_selectors, *profile.subcategory_selectors))]
         self.size_parts = parse_selector("button, span, div")
 
     def read(self, html: str) -> dict:
@@ -374,7 +375,7 @@ class PageReader:
         crumbs = []
         for i, t in enumerate(tree.tags):
             if t in ("nav", "ol", "ul") and "breadcrumb" in tree.attrs[i].get("class", "").lower():
-                links = [j for j in range(i + 1, len(tree.tags)) if tree.tags[j] == "a" and _is_descendant(tree, j, i)]
+                links = _links_inside(tree, i)
                 crumbs.append({
                     "tag": t, "text": element_text(tree, i, strip=False),
                     "last_link": element_text(tree, links[-1]) if links else None,
@@ -387,8 +388,7 @@ class PageReader:
                 blocks.append({"matched": False, "all_texts": None, "inner_texts": None})
                 continue
             parts = select(tree, self.size_parts, within=hits[0])
-            part_set = set(parts)
-            inner = [j for j in parts if not any(tree.parent[k] == j or _is_descendant(tree, k, j) for k in part_set if k > j)]
+            inner = [j for j, after in zip(parts, [*parts[1:], len(tree.tags)]) if after >= tree.end[j]]
             blocks.append({
                 "matched": True,
                 "all_texts": [element_text(tree, j) for j in parts],
@@ -397,23 +397,25 @@ class PageReader:
         out["sizes"] = blocks
 
     def _nav(self, tree: _Tree) -> list[dict]:
+        """Links that a navigation selector finds; of another element, the first link inside it."""
+        around: list[str | None] = []  # the nearest category id above each element
+        for up in tree.parent:
+            around.append(None if up < 0 else tree.attrs[up].get("data-category-id") or around[up])
+        next_link, following = len(tree.tags), []
+        for i in range(len(tree.tags) - 1, -1, -1):
+            following.append(next_link)
+            next_link = i if tree.tags[i] == "a" else next_link
+        following.reverse()
         rows = []
         for css, parsed in self.nav_sel:
             for i in select(tree, parsed):
-                link = i
-                if tree.tags[i] != "a":
-                    inner = [j for j in range(i + 1, len(tree.tags)) if tree.tags[j] == "a" and _is_descendant(tree, j, i)]
-                    if not inner:
-                        continue
-                    link = inner[0]
-                anc, node = None, tree.parent[link]
-                while node >= 0 and anc is None:
-                    anc = tree.attrs[node].get("data-category-id")
-                    node = tree.parent[node]
+                link = i if tree.tags[i] == "a" else following[i]
+                if i != link and link >= tree.end[i]:
+                    continue
+                attrs = tree.attrs[link]
                 rows.append({
-                    "selector": css, "href": tree.attrs[link].get("href"), "text": element_text(tree, link),
-                    "data_category_id": tree.attrs[link].get("data-category-id"),
-                    "data_id": tree.attrs[link].get("data-id"), "ancestor_category_id": anc,
+                    "selector": css, "href": attrs.get("href"), "text": element_text(tree, link),
+                    "data_category_id": attrs.get("data-category-id"), "data_id": attrs.get("data-id"), "ancestor_category_id": around[link],
                 })
         return rows
 

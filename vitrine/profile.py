@@ -107,6 +107,20 @@ class SiteProfile:
         '[class*="category"] a',
         '[class*="menu"] a',
         '[data-testid*="category"]',
+        "[data-category-id]",
+        ".category",
+        ".subcategory",
+    )
+    # Selectors of links to subcategories, in navigation or anywhere else on a page.
+    subcategory_selectors: tuple[str, ...] = (
+        'a[href*="categoryId"]',
+        'a[href*="/mens-"]',
+        'a[href*="/womens-"]',
+        "[data-category-id]",
+        ".category-link",
+        "nav a",
+        'a[class*="category"]',
+        '[role="navigation"] a',
     )
     # Words on a page that mark a bot check.
     block_words: tuple[str, ...] = ("captcha", "verify", "robot", "blocked", "access denied")
