@@ -80,7 +80,7 @@ def test_dedup_and_counts(spark, tables):
 
 
 PRICE_CASES = [
-    # product fields, reference price, corrected price
+    # product fields, price as the original client read it, price
     ({"price": {"originalPrice": "€75,90"}}, 75.0, 75.9),
     ({"price": {"originalPrice": "€1,299.00"}}, 1.0, 1299.0),
     ({"price": {"originalPrice": "1.299,00 €"}}, 1.299, 1299.0),
