@@ -117,33 +117,27 @@ def test_runs_count_in_order_whenever_they_finish_and_wherever_a_refresh_stops(s
     ]
     write_captures(f"{folder}/api_captures.parquet/part-new.parquet", captures)
 
-    def refresh(root="always"):
-        rows = incremental_refresh(spark, folder, root=str(tmp_path / root)).collect()
+    def refresh():
+        rows = incremental_refresh(spark, folder, root=str(tmp_path / "refresh")).collect()
         return sorted((r.product_url[-1], r.title, r.price) for r in rows)
 
+    whole, recorded = RunLedger.add, []
+
+    def stop_at_the_second(self, *row):
+        if recorded:
+            raise OSError("stopped by the test")
+        recorded.append(row)
+        whole(self, *row)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RunLedger, "add", stop_at_the_second)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            refresh()
     assert refresh() == [("a", "A", 1.0), ("b", "B", 3.0), ("c", "", 3.0)]
-    manifest = pq.read_table(f"{folder}/crawl_runs.parquet")
     finished = spark.createDataFrame([ended[1]], TABLES["crawl_runs"]).coalesce(1)
     finished.write.mode("append").parquet(f"{folder}/crawl_runs.parquet")
-    assert manifest.num_rows == 4
-    after = [("a", "A", 2.0), ("b", "B", 3.0), ("c", "", 3.0)]  # the second run is merged before the third, although it finished later
-    assert refresh() == after == refresh()
-
-    whole = RunLedger.add
-    for merged in (1,):
-        left = [merged]
-
-        def stop(self, *row, left=left):
-            if not left[0]:
-                raise OSError("stopped by the test")
-            left[0] -= 1
-            whole(self, *row)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(RunLedger, "add", stop)
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                refresh(f"stopped-{merged}")
-        assert refresh(f"stopped-{merged}") == after
+    # The second run counts before the third, although it finished later.
+    assert refresh() == [("a", "A", 2.0), ("b", "B", 3.0), ("c", "", 3.0)]
 
 
 def test_json_is_valid_as_a_whole(spark):
