@@ -112,7 +112,9 @@ TABLES = {
     "api_captures": API_CAPTURES,
     "daily_captures": API_CAPTURES,
     "html_captures": HTML_CAPTURES,
+    "daily_pages": HTML_CAPTURES,
     "image_captures": IMAGE_CAPTURES,
+    "store_image_captures": IMAGE_CAPTURES,
     "product_store": PRODUCT_STORE,
     "embedding_updates": EMBEDDING_UPDATES,
 }
