@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.line_dedup import drop_shared_lines
@@ -21,9 +21,9 @@ from vitrine.llm.substring_dedup import drop_repeated_passages
 from vitrine.llm.tables import read_corpus_table, written
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ones, whose number grows with the input: both are dealt out by id."""
-    return docs.join(rejected.select("doc_id").hint("shuffle_merge"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``key`` is in the only column of ``rejected``, which grows with the input: both are dealt out by it."""
+    return docs.join(rejected.hint("shuffle_merge"), key == rejected[rejected.columns[0]], "left_anti")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -32,8 +32,13 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of their language and source."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    """Documents that pass the quality rules of their language and source.
+
+    Each row is judged by itself, also where ids are null or repeat.
+    """
+    row = F.struct("doc_id", F.xxhash64("text", "lang", "source"))
+    verdicts = judge_quality(docs.select(row.alias("row"), "text", "lang", "source"), id_col="row")
+    return _without(docs, row, verdicts.where("not kept").select("row"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,10 +49,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat an id with the same text, one stays.
+    Of rows that repeat an id with the same text, one stays. Rows that share an id
+    with different texts are one document, which stays or goes as a whole. Null ids
+    are in no group.
     """
-    kept = _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
-    return kept.withColumn("_same", F.sha2("text", 256)).dropDuplicates(["doc_id", "_same"]).drop("_same")
+    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    kept = _without(docs, docs["doc_id"], copies)
+    rows = kept.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2("text", 256).alias("same"))
+    return rows.dropDuplicates(["id", "same"]).select("row.*")
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
