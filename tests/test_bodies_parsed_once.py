@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from vitrine.jobs import api
+from vitrine.jobs import api, planning
 
 
-@pytest.mark.parametrize("job", [api.api_page_cutoff_compat])
+@pytest.mark.parametrize("job", [api.api_page_cutoff_compat, planning.recrawl_plan])
 def test_bodies_are_parsed_once(spark, data_root, job, capsys):
     job(spark, f"{data_root}/sf0.001").explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
