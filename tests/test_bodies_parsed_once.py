@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from vitrine.jobs import api, planning
+from vitrine.jobs import api, planning, reports
 
 
-@pytest.mark.parametrize("job", [api.api_page_cutoff_compat, planning.recrawl_plan])
-def test_bodies_are_parsed_once(spark, data_root, job, capsys):
-    job(spark, f"{data_root}/sf0.001").explain("extended")
+@pytest.mark.parametrize("job", [api.api_page_cutoff_compat, planning.recrawl_plan, reports.new_products_per_run])
+def test_bodies_are_parsed_once(spark, tables, job, capsys):
+    names = ("api_captures", "category_nav", "crawl_runs", "html_captures", "product_store")
+    job(spark, tables(**{name: [] for name in names})).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     # The check for valid JSON reads the text three times.
     assert len(re.findall(r"parseJson\([^()]*(?:concat\([^()]*)?\bbody#", optimized, re.I)) == 3
