@@ -7,7 +7,7 @@ import pytest
 from vitrine.jobs import api, planning, reports
 
 
-@pytest.mark.parametrize("job", [api.api_page_cutoff_compat, planning.recrawl_plan, reports.new_products_per_run])
+@pytest.mark.parametrize("job", [api.api_page_cutoff_compat, planning.recrawl_plan, reports.new_products_per_run, reports.union_feeds])
 def test_bodies_are_parsed_once(spark, tables, job, capsys):
     names = ("api_captures", "category_nav", "crawl_runs", "html_captures", "product_store")
     job(spark, tables(**{name: [] for name in names})).explain("extended")
