@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.variant import parse_json
 from vitrine.functions.vectors import l2_normalize
 from vitrine.schemas import TABLES
-from vitrine.streaming.captures import stream_capture_ingest
+from vitrine.streaming.captures import captures_of_runs, stream_capture_ingest
 from vitrine.streaming.refresh import RunLedger, incremental_refresh
 
 URL = "https://shop.example.com/api/storefront/catalog?variables=%7B%7D"
@@ -64,6 +64,16 @@ def test_no_capture_is_lost_or_repeated(spark, tables, tmp_path):
     assert (3, 2, False) in run() and len(run()) == 5
 
 
+def test_known_captures_are_read_from_the_folders_of_their_runs(spark, tables, tmp_path):
+    folder, out = tables(crawl_runs=runs_of(True, True, True)), str(tmp_path / "table")
+    write_captures(f"{folder}/api_captures.parquet", [cap(1, 1, 9), cap(2, 2, 9), cap(3, 3, 9)])
+    stream_capture_ingest(spark, folder, out_dir=out, checkpoint=str(tmp_path / "checkpoint"))
+    known = captures_of_runs(spark, out, [2, 7])
+    assert [(r.capture_id, r.run_id) for r in known.collect()] == [(2, 2)]
+    assert all("/run_id=2/" in file for file in known.inputFiles())
+    assert captures_of_runs(spark, out, [7]).collect() == []
+
+
 def test_a_table_stored_as_one_file(spark, tables, tmp_path):
     folder = tables(crawl_runs=runs_of(True))
     write_captures(f"{folder}/api_captures.parquet", [cap(1, 1, 9), cap(1, 1, 9), cap(2, 1, 10)])
