@@ -37,3 +37,18 @@ def test_groups_equal_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).collect() == []
+
+
+def test_two_groups_joined_by_one_of_many_similar_pairs(spark):
+    rows = []
+    for start in range(0, 1000, 100):
+        shared = [f"c{start}.{i}" for i in range(99)]
+        for side in (0, 50):
+            own = [f"s{start}.{side}.{i}" for i in range(12)]
+            rows += [(start + side + k, " ".join([*shared, *own, f"o{start}.{side}.{k}"])) for k in range(12)]
+            # Only this one of each side has a similarity of 80 % with the other side's.
+            rows.append((start + side + 49, " ".join(shared + own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, shingle_words=1).collect()}
+    assert out == brute_force(rows, words=1)
+    assert {component for _, component in out.values()} == set(range(0, 1000, 100))

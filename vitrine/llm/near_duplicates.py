@@ -23,7 +23,8 @@ ORDERS = 16
 # Rows before it that a signature is compared with: among all documents, then among those with a near one.
 FIRST_REACH, LATER_REACH = 6, 24
 LATER_BEST = 4
-# Pairs of documents that a later pass compares between the same two groups.
+# Pairs of documents that are compared first between the same two groups. While those don't join
+# the groups, the others follow, each time this many times more.
 BETWEEN_GROUPS = 8
 # Neighbours whose signatures agree less than this are not compared: four deviations below 0.8.
 LEAST_ESTIMATE = 0.6
@@ -137,11 +138,17 @@ def _neighbours(labelled: DataFrame, trial: int, reach: int, best: int) -> DataF
     )
 
 
-def _most_similar(pairs: DataFrame, most: int) -> DataFrame:
-    """Of the pairs between the same two labels, the ``most`` with the highest estimates."""
+def _ranked(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with their ``rank`` among those between the same two labels, the highest estimate first."""
     groups = Window.partitionBy(F.least("label_a", "label_b"), F.greatest("label_a", "label_b"))
-    rank = F.row_number().over(groups.orderBy(F.desc("estimate"), "a", "b"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return pairs.withColumn("rank", F.row_number().over(groups.orderBy(F.desc("estimate"), "a", "b")))
+
+
+def _relabelled(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """``pairs`` with the components that their labels are in now, without those inside one component."""
+    for end in ("label_a", "label_b"):
+        pairs = pairs.join(joined.toDF(end, "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return pairs.where("label_a != label_b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -176,8 +183,9 @@ def near_duplicate_groups(
     Documents with equal sets count as one from the start, however many there
     are. The others meet in an LSH forest, and each pair of candidates is
     confirmed on full sets: first the nearest neighbour of each document, then a
-    wide range of neighbours that are not in its component yet. That is repeated
-    in new orders until no link is found that joins two components.
+    wide range of neighbours that are not in its component yet. Candidates between
+    the same two components are compared until one joins them or none is left. That
+    is repeated in new orders until no link is found that joins two components.
     """
     narrow = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     signed = written(_signed(narrow, shingle_words), "near-duplicates-signed")
@@ -192,17 +200,27 @@ def near_duplicate_groups(
     texts = written(narrow.join(near.hint("shuffle_merge"), "id", "left_semi"), "near-duplicates-texts")
     crowd = written(classes.select("id", "signature").join(near, "id", "left_semi"), "near-duplicates-crowd")
 
-    best = both.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    chosen, labelled = best.select("*", F.col("a").alias("label_a"), F.col("b").alias("label_b")), crowd.withColumn("label", F.col("id"))
+    best = both.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b", "best.estimate")
+    labelled = crowd.withColumn("label", F.col("id"))
+    waiting = best.select("*", F.col("a").alias("label_a"), F.col("b").alias("label_b"))
     for later in count(1):
-        links = written(_confirmed(chosen, texts, shingle_words, min_percent), "near-duplicates-links")
-        if links.isEmpty():
+        found, most = False, BETWEEN_GROUPS
+        while True:
+            ranked = written(_ranked(waiting), "near-duplicates-candidates")
+            links = written(_confirmed(ranked.where(F.col("rank") <= most), texts, shingle_words, min_percent), "near-duplicates-links")
+            waiting = ranked.where(F.col("rank") > most).drop("rank")
+            if not links.isEmpty():
+                found, joined = True, written(connected_components(links).toDF("label", "component"), "near-duplicates-joined")
+                labelled = written(
+                    labelled.join(joined, "label", "left").select("id", "signature", F.coalesce("component", "label").alias("label")), "near-duplicates-labels",
+                )
+                waiting = _relabelled(waiting, joined)
+            if waiting.isEmpty():
+                break
+            most *= BETWEEN_GROUPS
+        if not found:
             break
-        joined = connected_components(links).toDF("label", "component")
-        labelled = written(
-            labelled.join(joined, "label", "left").select("id", "signature", F.coalesce("component", "label").alias("label")), "near-duplicates-labels",
-        )
-        chosen = _most_similar(_neighbours(labelled, later, LATER_REACH, LATER_BEST), BETWEEN_GROUPS)
+        waiting = _neighbours(labelled, later, LATER_REACH, LATER_BEST)
 
     groups = written(classes.select("same", "id").join(labelled.select("id", "label"), "id", "left").select("same", F.coalesce("label", "id").alias("component")), "near-duplicates-groups")
     return signed.select("id", "n", "same").join(groups, "same", "left").select(
