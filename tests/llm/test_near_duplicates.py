@@ -52,3 +52,26 @@ def test_two_groups_joined_by_one_of_many_similar_pairs(spark):
     out = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, shingle_words=1).collect()}
     assert out == brute_force(rows, words=1)
     assert {component for _, component in out.values()} == set(range(0, 1000, 100))
+
+
+def test_one_document_links_a_crowd_of_distant_copies(spark):
+    rng = random.Random(5)
+    rows = []
+    for start, extra in ((0, lambda k: 5 if k == 150 else 20), (1000, lambda k: rng.randrange(6, 30))):
+        shared = [f"c{start}.{i}" for i in range(100)]
+        rows += [(start + k, " ".join([*shared, *(f"o{start}.{k}.{i}" for i in range(extra(k)))])) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, shingle_words=1).collect()}
+    assert out == brute_force(rows, words=1)
+    assert {out[k][1] for k in range(300)} == {0}  # each has a similarity of 80 % with document 150 only
+
+
+def test_the_only_link_within_a_crowd_is_found(spark):
+    rows = []
+    for start in (0, 1000, 2000):
+        shared = [f"c{start}.{i}" for i in range(100)]
+        # Only documents 50 and 150 of each crowd have a similarity of 80 %.
+        rows += [(start + k, " ".join([*shared, *(f"o{start}.{k}.{i}" for i in range(12 if k in (50, 150) else 20))])) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    moved = near_duplicate_groups(docs, shingle_words=1).where("doc_id != component_id").collect()
+    assert {(r.doc_id, r.component_id) for r in moved} == {(150, 50), (1150, 1050), (2150, 2050)}
