@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.variant import parse_json
 from vitrine.functions.vectors import l2_normalize
+from vitrine.plans.product_store import ProductStore
 from vitrine.schemas import TABLES
 from vitrine.streaming.captures import captures_of_runs, stream_capture_ingest
 from vitrine.streaming.refresh import RunLedger, incremental_refresh
@@ -150,6 +151,37 @@ def test_runs_count_in_order_whenever_they_finish_and_wherever_a_refresh_stops(s
     assert refresh() == [("a", "A", 2.0), ("b", "B", 3.0), ("c", "", 3.0)]
 
 
+def test_runs_that_finished_together_are_merged_together(spark, tables, tmp_path, monkeypatch):
+    seeds = ["https://shop.example.com/shop/eu/tops?categoryId=7"]
+    runs = [(i, "api", datetime(2026, 5, 1, 0), datetime(2026, 5, 1, 12, i), None, seeds if i != 4 else []) for i in range(1, 13)]
+    folder = tables(crawl_runs=[r for r in runs if r[0] != 11], category_nav=[], product_store=[])
+    # Made up for the test: each run lists /p/a at its own price, and a product that only it and the next one have.
+    pages = [catalog_page(i, i, 9, ("/p/a", f"A{i}", i), (f"/p/{i}", "own", i), (f"/p/{i - 1}", "", i)) for i in range(1, 13)]
+    write_captures(f"{folder}/api_captures.parquet", [*pages, catalog_page(20, 3, 13, ("/p/late", "late", 1))])
+    merges, merge = [], ProductStore.merge
+    monkeypatch.setattr(ProductStore, "merge", lambda self, *args, **more: merges.append(1) or merge(self, *args, **more))
+
+    def refresh():
+        rows = incremental_refresh(spark, folder, root=str(tmp_path / "refresh")).collect()
+        return {r.product_url.rpartition("/")[2]: (r.title, r.price, r.created_at.minute) for r in rows}
+
+    def expected(*merged):
+        table = {}
+        for i in merged:
+            for name, title in (("a", f"A{i}"), (str(i), "own"), (str(i - 1), "")):
+                table[name] = (title, float(i), table.get(name, (0, 0, i))[2])
+        return table
+
+    # The fourth run had nothing to read, so its pages don't count.
+    assert refresh() == expected(1, 2, 3, 5, 6, 7, 8, 9, 10, 12)
+    assert len(merges) == 2
+    late = {r.run_id: r.late_captures for r in RunLedger(spark, str(tmp_path / "refresh/runs"), "").runs.values()}
+    assert late == {i: int(i == 3) for i in range(1, 13) if i != 11}
+    spark.createDataFrame([runs[10]], TABLES["crawl_runs"]).coalesce(1).write.mode("append").parquet(f"{folder}/crawl_runs.parquet")
+    assert refresh() == expected(1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12)
+    assert len(merges) == 3  # only the last merge was taken back
+
+
 def test_json_is_valid_as_a_whole(spark):
     texts = ['{"a":1}', " [1] ", "null", '{"a":1} x', "1,2", "1] x", "1} x", "", None, "{", '1,"w":2']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_json(F.col("t")).isNotNull()).collect()
