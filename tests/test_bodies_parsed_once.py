@@ -12,5 +12,4 @@ def test_bodies_are_parsed_once(spark, tables, job, capsys):
     names = ("api_captures", "category_nav", "crawl_runs", "html_captures", "product_store")
     job(spark, tables(**{name: [] for name in names})).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
-    # The check for valid JSON reads the text three times.
-    assert len(re.findall(r"parseJson\([^()]*(?:concat\([^()]*)?\bbody#", optimized, re.I)) == 3
+    assert len(re.findall(r"parseJson\([^()]*(?:concat\([^()]*)?\bbody#", optimized, re.I)) == 1
