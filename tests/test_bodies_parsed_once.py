@@ -13,3 +13,9 @@ def test_bodies_are_parsed_once(spark, tables, job, capsys):
     job(spark, tables(**{name: [] for name in names})).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert len(re.findall(r"parseJson\([^()]*(?:concat\([^()]*)?\bbody#", optimized, re.I)) == 1
+
+
+def test_product_lists_are_read_once(spark, tables, capsys):
+    reports.union_feeds(spark, tables(api_captures=[], html_captures=[])).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("$.data.category.products,") == 1
